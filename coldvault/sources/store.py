@@ -67,6 +67,8 @@ class TableStore:
         versions = self._versions(name)
         if versions:
             return f"{self.root}/{name}/{versions[-1]}"
+        if self._names is not None and name not in self._names:
+            return None
         return self._base_path(name)
 
     def names(self) -> list[str]:
@@ -82,8 +84,6 @@ class TableStore:
         return sorted(n for n in found if not n.startswith(("_", ".")))
 
     def has(self, name: str) -> bool:
-        if self._names is not None and name not in self._names and not self._versions(name):
-            return False
         return self.current_path(name) is not None
 
     # -- reading -----------------------------------------------------------
