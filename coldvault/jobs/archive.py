@@ -172,3 +172,55 @@ def delete_moved_items(spark: SparkSession, base_dir: str) -> DataFrame:
     kept = out.write("order_items", merge.delete_keys(items.observe(before, F.count(F.lit(1)).alias("rows")), removable, ["id"]))
     log.info("order_items: %d rows removed, %d kept", before.get["rows"] - kept, kept)
     return out.read("order_items")
+
+
+def _copy_report_sql(window: str, tenants: str | None, tables: tuple[str, ...] | None, moved: bool) -> str:
+    """Reference SQL for a copy or move report over the given stores."""
+    tenant_cond = f" AND shop_id IN ({tenants})" if tenants else ""
+    so = f"SELECT * FROM shop_orders WHERE created_at BETWEEN {window}{tenant_cond}"
+    sel = {
+        "shop_orders": "SELECT * FROM so",
+        "shops": "SELECT * FROM shops",
+        "order_items": "SELECT * FROM order_items WHERE order_id IN (SELECT id FROM so)",
+        "order_logs": "SELECT * FROM order_logs WHERE order_id IN (SELECT id FROM so)",
+        "order_metas": "SELECT * FROM order_metas WHERE order_id IN (SELECT id FROM so)",
+        "activity_log": f"SELECT * FROM activity_log WHERE created_at BETWEEN {window}",
+        "call_histories": f"SELECT * FROM call_histories WHERE created_at BETWEEN {window}{tenant_cond}",
+    }
+    archived = {"shop_orders": "archived_orders", "order_items": "archived_order_items"}
+    parts = []
+    for name in tables or LIVE_TABLES:
+        if name == "order_metas":
+            dest = "(SELECT COUNT(*) FROM s_order_metas)"
+        elif name in archived:
+            dest = f"(SELECT COUNT(DISTINCT id) FROM (SELECT id FROM {archived[name]} UNION ALL SELECT id FROM s_{name}))"
+        else:
+            dest = f"(SELECT COUNT(DISTINCT id) FROM s_{name})"
+        if not moved or name in ("shops", "order_metas"):
+            deleted = "0"
+        else:
+            deleted = f"(SELECT COUNT(*) FROM {name} WHERE id IN (SELECT id FROM s_{name}))"
+        parts.append(
+            f"SELECT '{name}' AS table_name, (SELECT COUNT(*) FROM s_{name}) AS target_total_rows, "
+            f"{dest} AS dest_total_rows, {deleted} AS deleted_rows"
+        )
+    ctes = ",\n".join([f"so AS ({so})"] + [f"s_{n} AS ({sel[n]})" for n in tables or LIVE_TABLES])
+    body = "\nUNION ALL\n".join(parts)
+    cols = "table_name, target_total_rows, target_total_rows AS converted_rows, dest_total_rows, "
+    if moved:
+        cols += "CASE WHEN deleted_rows = target_total_rows OR table_name IN ('shops', 'order_metas') " \
+                "THEN 'completed' ELSE 'error2' END AS status, deleted_rows"
+    else:
+        cols += "'completed' AS status"
+    return f"WITH {ctes},\nr AS ({body})\nSELECT {cols} FROM r"
+
+
+_WINDOW = "TIMESTAMP '2025-07-01 00:00:00' AND TIMESTAMP '2026-07-01 00:00:00'"
+_WIDE_WINDOW = "TIMESTAMP '2024-01-01 00:00:00' AND TIMESTAMP '2026-07-01 00:00:00'"
+_TENANTS = "2444, 2023, 1789"
+
+ARCHIVE_COPY_RUN_SQL = _copy_report_sql(_WINDOW, _TENANTS, None, moved=False)
+ARCHIVE_MOVE_RUN_SQL = _copy_report_sql(_WINDOW, _TENANTS, None, moved=True)
+README_NAMED_TABLES_NAMED_SHOPS_SQL = _copy_report_sql(_WINDOW, _TENANTS, ("shop_orders", "order_items"), moved=False)
+README_NAMED_TABLES_ALL_SHOPS_SQL = _copy_report_sql(_WIDE_WINDOW, None, ("shop_orders",), moved=False)
+README_FULL_SYNC_SQL = _copy_report_sql(_WIDE_WINDOW, None, None, moved=False)

@@ -88,13 +88,15 @@ def upsert_rows(
     incoming: DataFrame,
     key: Sequence[str],
     version_col: str | None = None,
+    one_per_key: bool = False,
 ) -> DataFrame:
     """``REPLACE INTO dest`` semantics as a plan: destination rows whose key is
     incoming are dropped (left anti-join) and the incoming rows, one per key,
-    are added.  The result has the destination's columns and order."""
+    are added.  The result has the destination's columns and order.
+    ``one_per_key`` says the incoming rows are already reduced to one per key."""
     key = list(key)
     aligned = align_columns(incoming, dest.schema)
-    one = latest_versions(aligned, key, version_col)
+    one = aligned if one_per_key else latest_versions(aligned, key, version_col)
     kept = dest.join(one.select(*key).where(_not_null(key)), key, "left_anti")
     return kept.unionByName(one)
 
@@ -126,3 +128,38 @@ def delete_keys(source: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataF
     """``DELETE FROM source WHERE key IN (keys)``: the surviving rows."""
     key = list(key)
     return source.join(keys.select(*key).where(_not_null(key)).distinct(), key, "left_anti")
+
+
+COPIES = "__copies"
+CLASH = "__clash"
+
+
+def reduce_to_keys(df: DataFrame, key: Sequence[str], version_col: str | None = None) -> DataFrame:
+    """One row per key (NULL keys kept as they are), with ``__copies``, the
+    number of rows that had the key, and ``__clash``, whether those rows
+    differ.
+
+    With ``version_col`` the greatest version wins and differing versions are
+    expected, so ``__clash`` is false.  Otherwise the rows of a key must be
+    identical copies; the minimum and maximum of the packed row are kept and a
+    difference between them flags the key.  All of it is one partially
+    aggregated ``groupBy``, so a key repeated many times never gathers in a
+    single task, and no row list is ever collected.
+    """
+    key = list(key)
+    if any(isinstance(f.dataType, T.MapType) for f in df.schema):
+        raise TypeError("reduce_to_keys needs comparable columns; compare map columns as sorted entries")
+    packed = F.struct(*[F.col(f"`{c}`") for c in df.columns])
+    keyed = df.where(_not_null(key))
+    if version_col is not None:
+        order = F.struct(F.col(version_col).isNotNull().alias("has"), F.col(version_col).alias("v"))
+        agg = keyed.groupBy(*key).agg(
+            F.max_by(packed, order).alias("__row"), F.count(F.lit(1)).alias(COPIES), F.lit(False).alias(CLASH)
+        )
+    else:
+        agg = keyed.groupBy(*key).agg(
+            F.min(packed).alias("__row"), F.max(packed).alias("__max"), F.count(F.lit(1)).alias(COPIES)
+        ).withColumn(CLASH, ~F.col("__row").eqNullSafe(F.col("__max")))
+    one = agg.select("__row.*", COPIES, CLASH)
+    loose = df.where(~_not_null(key)).select("*", F.lit(1).cast("bigint").alias(COPIES), F.lit(False).alias(CLASH))
+    return one.unionByName(loose)

@@ -29,3 +29,18 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return [s.getPath().getName() for s in fs.listStatus(hpath)]
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small control file atomically: into a hidden temporary name,
+    then renamed into place, so readers never see half a file."""
+    fs, hpath = _fs_and_path(spark, path)
+    jvm = spark.sparkContext._jvm
+    tmp = jvm.org.apache.hadoop.fs.Path(hpath.getParent(), f"_tmp-{hpath.getName()}")
+    out = fs.create(tmp, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    if not fs.rename(tmp, hpath):
+        raise OSError(f"could not commit {path}")
