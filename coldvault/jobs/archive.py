@@ -224,3 +224,44 @@ ARCHIVE_MOVE_RUN_SQL = _copy_report_sql(_WINDOW, _TENANTS, None, moved=True)
 README_NAMED_TABLES_NAMED_SHOPS_SQL = _copy_report_sql(_WINDOW, _TENANTS, ("shop_orders", "order_items"), moved=False)
 README_NAMED_TABLES_ALL_SHOPS_SQL = _copy_report_sql(_WIDE_WINDOW, None, ("shop_orders",), moved=False)
 README_FULL_SYNC_SQL = _copy_report_sql(_WIDE_WINDOW, None, None, moved=False)
+
+
+BATCHED_MOVE_LOOP_SQL = """
+WITH sel AS (SELECT DISTINCT id FROM shop_orders
+             WHERE created_at BETWEEN TIMESTAMP '2025-07-01 00:00:00' AND TIMESTAMP '2026-07-01 00:00:00'
+               AND shop_id IN (2444, 2023, 1789)),
+r AS (SELECT id, CAST((row_number() OVER (ORDER BY id) - 1) // 10000 + 1 AS INTEGER) AS round FROM sel),
+n AS (SELECT r.round, r.id, (SELECT COUNT(*) FROM shop_orders s WHERE s.id = r.id) AS copies FROM r),
+g AS (SELECT round, MIN(id) AS first_id, MAX(id) AS last_id, SUM(copies) AS rows FROM n GROUP BY round)
+SELECT round, first_id, last_id, CAST(rows AS BIGINT) AS rows,
+       CAST(SUM(rows) OVER (ORDER BY round) AS BIGINT) AS moved_total
+FROM g
+"""
+
+
+def batched_move_loop(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Move the selected orders in rounds of at most 10,000 ids, lowest first."""
+    from coldvault.plans.batched import ROUND_SCHEMA, BatchedMove
+
+    folder = run_folder(spark, "batched-move")
+    live = live_store(spark, base_dir, root=f"{folder}/live")
+    archive = archive_store(spark, base_dir, root=f"{folder}/archive")
+    mover = BatchedMove(live, archive, CATALOG.policy("shop_orders"), default_spec(delete_source=True), folder)
+    return spark.createDataFrame(mover.run(), ROUND_SCHEMA)
+
+
+def scheduled_archive_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Claim the earliest due valid schedule, run it, and mark it with the
+    status derived from its tables."""
+    from coldvault.jobs.common import control_store
+    from coldvault.jobs.ledger import SCHEDULABLE_TABLES, SCHEDULER_NOW
+    from coldvault.plans.scheduled import run_next_schedule, schedule_report
+
+    folder = run_folder(spark, "scheduled-run")
+    live = live_store(spark, base_dir, root=f"{folder}/live")
+    archive = archive_store(spark, base_dir, root=f"{folder}/archive")
+    control = control_store(spark, base_dir, root=f"{folder}/control")
+    schedule, reports, status = run_next_schedule(
+        spark, live, archive, control, CATALOG, SCHEDULABLE_TABLES, SCHEDULER_NOW, folder
+    )
+    return schedule_report(spark, schedule, reports, status)

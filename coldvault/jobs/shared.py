@@ -120,3 +120,39 @@ def shared_cutoff_sides(spark: SparkSession, base_dir: str) -> DataFrame:
             ("events", reports.cutoff_sides(events, "ts", EVENT_CUTOFF)),
         ]
     )
+
+
+SHARED_MOVE_SLICE_SQL = """
+WITH so AS (SELECT o_orderkey FROM orders
+            WHERE o_orderdate BETWEEN TIMESTAMP '1997-07-01 00:00:00' AND TIMESTAMP '1998-07-01 00:00:00'
+              AND o_custkey BETWEEN 0 AND 49),
+si AS (SELECT * FROM lineitem WHERE l_orderkey IN (SELECT o_orderkey FROM so))
+SELECT 'orders' AS table_name, (SELECT COUNT(*) FROM so) AS target_total_rows, (SELECT COUNT(*) FROM so) AS deleted_rows,
+       (SELECT COUNT(*) FROM orders) - (SELECT COUNT(*) FROM so) AS live_rows_after,
+       (SELECT COUNT(*) FROM so) AS archive_rows_after
+UNION ALL
+SELECT 'lineitem', (SELECT COUNT(*) FROM si), (SELECT COUNT(*) FROM si),
+       (SELECT COUNT(*) FROM lineitem) - (SELECT COUNT(*) FROM si),
+       (SELECT COUNT(*) FROM (SELECT DISTINCT l_orderkey, l_linenumber, l_partkey, l_suppkey, l_shipdate FROM si))
+"""
+
+
+def shared_move_slice(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Move a window and tenant slice of orders, with their line items, into
+    an empty archive and remove it from the live copy (line items first)."""
+    from coldvault.plans.archive import ArchiveRun
+    from coldvault.policy import ArchiveSpec
+    from coldvault.session import new_run_dir
+
+    folder = new_run_dir(spark, "move-order-lines")
+    live = store(spark, base_dir, root=f"{folder}/live")
+    archive = TableStore(spark, root=f"{folder}/archive", label="archive store")
+    spec = ArchiveSpec(*ORDER_WINDOW, tenants=ORDER_TENANTS, tables=("orders", "lineitem"), delete_source=True)
+    run = ArchiveRun(live, archive, CATALOG, spec, folder)
+    rows = []
+    for rep in run.run():
+        live_after = live.read(rep.table_name).count()
+        rows.append((rep.table_name, rep.target_total_rows, rep.deleted_rows, live_after, rep.dest_total_rows))
+    return spark.createDataFrame(
+        rows, "table_name string, target_total_rows bigint, deleted_rows bigint, live_rows_after bigint, archive_rows_after bigint"
+    )

@@ -122,6 +122,9 @@ class Catalog:
     def canonical(self, name: str) -> str:
         return self._alias.get(name, name)
 
+    def aliases(self) -> dict[str, str]:
+        return dict(self._alias)
+
     def knows(self, name: str) -> bool:
         return self.canonical(name) in self._by_name
 
