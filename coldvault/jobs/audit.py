@@ -338,3 +338,36 @@ def dedupe_incoming_versions(spark: SparkSession, base_dir: str) -> DataFrame:
     """call_histories reduced to one version per id: the one updated last."""
     calls = live_store(spark, base_dir).read("call_histories")
     return latest_versions(calls, ["id"], CATALOG.policy("call_histories").version_col)
+
+
+SAMPLE_FRACTION = 0.1
+SAMPLE_SEED = 20250701
+
+
+def sampled_archive_verify(spark: SparkSession, base_dir: str, fraction: float = SAMPLE_FRACTION) -> DataFrame:
+    """Estimate how many selected rows the archive lacks or holds stale by
+    comparing a random sample of the selection with the archive.
+
+    The sample is the point of this check: comparing whole rows is the
+    expensive part of a reconciliation, so only ``fraction`` of the selected
+    rows are joined with the archive, and the counts are scaled back up.
+    """
+    selected = _selected(spark, base_dir)
+    archive = archive_store(spark, base_dir)
+    rows = []
+    for name, arch in PAIRS:
+        total = selected[name].count()
+        sample = selected[name].where(F.rand(SAMPLE_SEED) < F.lit(fraction))
+        states = audit.archive_state(sample, archive.read(arch), ["id"])
+        c = states.agg(
+            F.count(F.lit(1)).alias("n"),
+            F.count(F.when(F.col("__state") == audit.MISSING, 1)).alias("missing"),
+            F.count(F.when(F.col("__state") == audit.STALE, 1)).alias("stale"),
+        ).first()
+        scale = 1.0 / fraction
+        rows.append((name, total, c["n"], c["missing"], c["stale"], round(c["missing"] * scale), round(c["stale"] * scale)))
+    return spark.createDataFrame(
+        rows,
+        "table_name string, selected_rows bigint, sampled_rows bigint, missing_in_sample bigint, "
+        "stale_in_sample bigint, estimated_missing bigint, estimated_stale bigint",
+    )
