@@ -5,15 +5,18 @@ one parent (a single order logging webhook retries, say) may own a large
 share of all child rows.  A plain shuffle join sends every row of that key to
 one task.  ``key_join`` therefore:
 
-1. counts child rows per key with a partially aggregated ``groupBy`` (each
-   map task sends one row per key, so counting a hot key is cheap);
-2. keeps the keys above ``hot_rows``; there are at most ``rows / hot_rows``
-   of them, a proven bound, so they are broadcast;
-3. gives each row of a hot key (and each row with a NULL key) a salt derived
-   from the row's contents, and replicates the matching parent keys once per
-   salt, so the hot key's rows spread over ``splits`` tasks;
-4. runs a single shuffle join on ``(key, salt)``; cold keys use salt 0 and
-   are not replicated.
+1. counts child rows per key with a partially aggregated ``groupBy`` over
+   the key column alone (each map task sends one row per key, so counting a
+   hot key is cheap) and collects the keys above ``hot_rows``: there are at
+   most ``rows / hot_rows`` of them, a proven bound;
+2. without hot keys, runs the plain semi- or anti-join, which adaptive
+   execution turns into a broadcast join when the parent-key side turns out
+   small, so the child is then not shuffled at all;
+3. with hot keys, gives each row of a hot key (and, for an anti-join, each
+   row with a NULL key) a salt derived from the row's contents, and
+   replicates the matching parent keys once per salt, so a hot key's rows
+   spread over ``splits`` tasks; cold keys use salt 0 and are not
+   replicated.  One shuffle join on ``(key, salt)`` does the rest.
 
 Semi-joins and anti-joins never duplicate left rows, so replication on the
 right side cannot change the result.
@@ -25,6 +28,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 DEFAULT_HOT_ROWS = 1_000_000
 DEFAULT_MAX_SPLITS = 512
@@ -66,7 +70,7 @@ def key_join(
     """``left`` semi- or anti-joined with ``right`` on ``left_cols == right_cols``.
 
     Returns only ``left``'s columns.  NULL keys never match.  ``salt=False``
-    gives the plain join (for inputs already known to be free of hot keys).
+    skips the hot-key count (for inputs already known to be free of hot keys).
     """
     if how not in ("left_semi", "left_anti"):
         raise ValueError("key_join supports left_semi and left_anti")
@@ -75,24 +79,35 @@ def key_join(
     rkeys = rkeys.where(_all_not_null(rkeys.columns))
     if how == "left_semi":
         left = left.where(_all_not_null(left_cols))
-    if not salt:
+    if salt:
+        hot_rows_found = hot_keys(left, left_cols, hot_rows, max_splits).collect()
+    else:
+        hot_rows_found = []
+    if not hot_rows_found and how == "left_semi":
         cond = [left[c] == rkeys[f"__rk{i}"] for i, c in enumerate(left_cols)]
         return left.join(rkeys.distinct(), cond, how)
-
-    hot = hot_keys(left, left_cols, hot_rows, max_splits)
-    hot_b = F.broadcast(hot.select(*[F.col(c).alias(f"__hk{i}") for i, c in enumerate(left_cols)], _SPLITS))
+    if not hot_rows_found:
+        # NULL keys never match, so an anti-join keeps them without a shuffle.
+        cond = [left[c] == rkeys[f"__rk{i}"] for i, c in enumerate(left_cols)]
+        keyed = left.where(_all_not_null(left_cols))
+        return keyed.join(rkeys.distinct(), cond, how).unionByName(left.where(~_all_not_null(left_cols)))
+    spark = left.sparkSession
+    hot_schema = ", ".join(f"__hk{i} {left.schema[c].dataType.simpleString()}" for i, c in enumerate(left_cols))
+    hot = spark.createDataFrame([tuple(r) for r in hot_rows_found], f"{hot_schema}, {_SPLITS} int")
+    hot_b = F.broadcast(hot)
     tag_cond = [left[c] == hot_b[f"__hk{i}"] for i, c in enumerate(left_cols)]
     tagged = left.join(hot_b, tag_cond, "left")
     any_null = ~_all_not_null(left_cols)
     splits = F.when(any_null, F.lit(max_splits)).otherwise(F.coalesce(F.col(_SPLITS), F.lit(1)))
-    row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in left.columns])
+    hashable = [F.col(f"`{f.name}`") for f in left.schema if not isinstance(f.dataType, T.MapType)]
+    row_hash = F.xxhash64(*hashable)
     salted = tagged.withColumn(_SALT, F.pmod(row_hash, splits).cast("int")).drop(
         _SPLITS, *[f"__hk{i}" for i in range(len(left_cols))]
     )
 
     # Parent keys: salt 0 for cold keys, every salt of a hot key for hot ones.
-    hot_r = F.broadcast(hot.select(*[F.col(c).alias(f"__rk{i}") for i, c in enumerate(left_cols)], _SPLITS))
     rk_cols = [f"__rk{i}" for i in range(len(right_cols))]
+    hot_r = F.broadcast(hot.toDF(*rk_cols, _SPLITS))
     rtag = rkeys.distinct().join(hot_r, rk_cols, "left")
     rsalted = rtag.select(
         *rk_cols,

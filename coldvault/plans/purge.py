@@ -11,6 +11,7 @@ lose.  Child tables are rewritten before their parent.  Each table's
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -37,6 +38,7 @@ def purge_store(
     store_side: str,
     keys_folder: str,
     table_names: dict[str, str] | None = None,
+    parallelism: int = 4,
 ) -> list[dict]:
     """Purge ``roots`` and ``children`` of ``source`` into ``target``.
 
@@ -55,21 +57,29 @@ def purge_store(
         path = f"{keys_folder}/{parent}"
         keys.write.parquet(path)
         doomed[parent] = source.spark.read.parquet(path)
-    for child in children:
+
+    def purge_child(child: str) -> dict:
         policy = catalog.policy(child)
         table = names.get(child, child)
         before, after = _counted_rewrite(
-            target, table, source.read(table), lambda df, p=policy: retention.purge_children(df, doomed[p.parent], p)
+            target, table, source.read(table), lambda df: retention.purge_children(df, doomed[policy.parent], policy)
         )
-        report.append(dict(table_name=table, rows_before=before, rows_deleted=before - after, rows_after=after))
-    ordered_roots = sorted(roots, key=lambda r: r in parents)
-    for root in ordered_roots:
+        return dict(table_name=table, rows_before=before, rows_deleted=before - after, rows_after=after)
+
+    def purge_root(root: str) -> dict:
         policy = catalog.policy(root)
         table = names.get(root, root)
         before, after = _counted_rewrite(
-            target, table, source.read(table), lambda df, p=policy: retention.purge_roots(df, p.time_col, cutoff, store_side)
+            target, table, source.read(table), lambda df: retention.purge_roots(df, policy.time_col, cutoff, store_side)
         )
-        report.append(dict(table_name=table, rows_before=before, rows_deleted=before - after, rows_after=after))
+        return dict(table_name=table, rows_before=before, rows_deleted=before - after, rows_after=after)
+
+    # Children and the roots nobody depends on go together; parents go last.
+    first = [(purge_child, c) for c in children] + [(purge_root, r) for r in roots if r not in parents]
+    last = [(purge_root, r) for r in roots if r in parents]
+    for wave in (first, last):
+        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(wave) or 1))) as pool:
+            report += list(pool.map(lambda job: job[0](job[1]), wave))
     return report
 
 
