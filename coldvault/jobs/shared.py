@@ -133,7 +133,11 @@ SELECT 'orders' AS table_name, (SELECT COUNT(*) FROM so) AS target_total_rows, (
 UNION ALL
 SELECT 'lineitem', (SELECT COUNT(*) FROM si), (SELECT COUNT(*) FROM si),
        (SELECT COUNT(*) FROM lineitem) - (SELECT COUNT(*) FROM si),
-       (SELECT COUNT(*) FROM (SELECT DISTINCT l_orderkey, l_linenumber, l_partkey, l_suppkey, l_shipdate FROM si))
+       (SELECT COUNT(*) FROM (SELECT DISTINCT l_orderkey, l_linenumber, l_partkey, l_suppkey, l_shipdate FROM si
+                              WHERE l_orderkey IS NOT NULL AND l_linenumber IS NOT NULL AND l_partkey IS NOT NULL
+                                AND l_suppkey IS NOT NULL AND l_shipdate IS NOT NULL))
+       + (SELECT COUNT(*) FROM si WHERE l_orderkey IS NULL OR l_linenumber IS NULL OR l_partkey IS NULL
+                                   OR l_suppkey IS NULL OR l_shipdate IS NULL)
 """
 
 

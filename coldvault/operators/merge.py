@@ -55,6 +55,11 @@ def align_columns(incoming: DataFrame, dest_schema: T.StructType, by: str = "nam
     return incoming.select(*out)
 
 
+def not_null(cols: Sequence[str]):
+    """True when every listed column is non-NULL."""
+    return _not_null(cols)
+
+
 def _not_null(cols: Sequence[str]):
     out = F.lit(True)
     for c in cols:
@@ -124,6 +129,14 @@ def append_keyless(dest: DataFrame, incoming: DataFrame, match_cols: Sequence[st
     return extra.select(*restored)
 
 
+def delete_rows(source: DataFrame, rows: DataFrame) -> DataFrame:
+    """Remove every source row equal, in all columns (NULL equal to NULL), to
+    one of ``rows``: the delete for rows a key cannot identify."""
+    s, r = source.alias("s"), rows.distinct().alias("r")
+    cond = [F.col(f"s.`{c}`").eqNullSafe(F.col(f"r.`{c}`")) for c in source.columns]
+    return s.join(r, cond, "left_anti")
+
+
 def delete_keys(source: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
     """``DELETE FROM source WHERE key IN (keys)``: the surviving rows."""
     key = list(key)

@@ -44,3 +44,14 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
     if not fs.rename(tmp, hpath):
         raise OSError(f"could not commit {path}")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small control file written by ``write_text``."""
+    fs, hpath = _fs_and_path(spark, path)
+    jvm = spark.sparkContext._jvm
+    stream = fs.open(hpath)
+    try:
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()

@@ -60,7 +60,7 @@ class UpsertSink:
     def _folded(self) -> int:
         if not fs.exists(self.store.spark, self.marker):
             return -1
-        return int(self.store.spark.read.text(self.marker).first()[0])
+        return int(fs.read_text(self.store.spark, self.marker).strip())
 
     def _committed_batches(self) -> list[int]:
         out = []
