@@ -40,6 +40,7 @@ class TablePolicy:
     archive_name: str | None = None
     version_col: str | None = None
     aliases: tuple[str, ...] = ()
+    bucket_width: int | None = None
 
     def __post_init__(self):
         if self.kind not in KINDS:
@@ -169,6 +170,10 @@ SHOP_ROOTS = ("activity_log", "sales_target_histories", "call_histories", "shop_
 # Tables whose rows are never limited by a tenant list: they have no shop_id.
 SHOP_TENANT_EXEMPT = ("activity_log", "sales")
 
+# Ids per bucket of the id-range layout written for keyed shop tables: ids
+# ascend with time, so an archive window touches few buckets.
+SHOP_BUCKET_WIDTH = 10_000_000
+
 # Roots that only the purge removes from, besides SHOP_ROOTS.
 SHOP_PURGE_ONLY_ROOTS = ("fake_order_settings", "sales", "sales_targets")
 
@@ -176,7 +181,7 @@ SHOP_PURGE_ONLY_ROOTS = ("fake_order_settings", "sales", "sales_targets")
 def shop_catalog() -> Catalog:
     """Policies of the multi-tenant shop database."""
     policies = [
-        TablePolicy("shop_orders", ROOT, archive_name="archived_orders", aliases=("orders",)),
+        TablePolicy("shop_orders", ROOT, archive_name="archived_orders", aliases=("orders",), bucket_width=SHOP_BUCKET_WIDTH),
         TablePolicy("shops", SNAPSHOT, time_col=None, tenant_col=None),
         TablePolicy("job_batches", EXCLUDED, key=(), time_col=None, tenant_col=None),
     ]
@@ -189,6 +194,7 @@ def shop_catalog() -> Catalog:
                 ROOT,
                 tenant_col=None if name in SHOP_TENANT_EXEMPT else "shop_id",
                 version_col="updated_at" if name == "call_histories" else None,
+                bucket_width=SHOP_BUCKET_WIDTH,
             )
         )
     for name in SHOP_ORDER_CHILDREN:
@@ -202,6 +208,7 @@ def shop_catalog() -> Catalog:
                 parent="shop_orders",
                 link=(("order_id", "id"),),
                 archive_name="archived_order_items" if name == "order_items" else None,
+                bucket_width=None if name == "order_metas" else SHOP_BUCKET_WIDTH,
             )
         )
     return Catalog(policies, SHOP_ORDER_CHILDREN)

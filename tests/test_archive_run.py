@@ -101,3 +101,37 @@ def test_bad_parameters_fail_before_any_write(spark, base, tmp_path):
     with pytest.raises(UnknownTable):
         ArchiveRun(live, archive, CATALOG, ArchiveSpec(**SPEC, tables=("order_item",)), work).run()
     assert archive.names() == []
+
+
+def test_bucketed_archive_rewrites_only_touched_buckets(spark, base, tmp_path):
+    narrow = CATALOG.with_overrides(shop_orders={"bucket_width": 3}, order_items={"bucket_width": 3})
+    work = str(tmp_path / "w")
+    live, archive = stores(spark, base, work)
+    first = ArchiveRun(live, archive, narrow, ArchiveSpec("2025-07-01", "2025-07-01", run_id=1), work).run()
+    assert {r.table_name: r.dest_total_rows for r in first}["shop_orders"] == 1
+    m1 = archive.manifest("archived_orders")
+    assert sorted(m1["buckets"]) == ["0"]
+    spec = ArchiveSpec("2025-07-01", "2026-07-01 00:00:00", run_id=2)
+    second = {r.table_name: r for r in ArchiveRun(live, archive, narrow, spec, work).run()}
+    assert second["shop_orders"].dest_total_rows == 5 and second["shop_orders"].status == "completed"
+    assert ids(archive, "archived_orders") == [2, 3, 4, 5, 8]
+    assert ids(archive, "archived_order_items") == [11, 12, 13, 14, 15]
+    m2 = archive.manifest("archived_orders")
+    assert sorted(m2["buckets"]) == ["0", "1", "2"]
+    third = ArchiveRun(live, archive, narrow, ArchiveSpec("2026-07-01", "2026-07-01 00:00:00", run_id=3), work).run()
+    assert {r.table_name: r.dest_total_rows for r in third}["shop_orders"] == 5
+    m3 = archive.manifest("archived_orders")
+    assert m3["buckets"]["0"] == m2["buckets"]["0"] and m3["buckets"]["2"] == m2["buckets"]["2"]
+    assert m3["buckets"]["1"] != m2["buckets"]["1"]
+
+
+def test_bucketed_move_removes_only_moved_rows(spark, base, tmp_path):
+    narrow = CATALOG.with_overrides(shop_orders={"bucket_width": 3}, order_items={"bucket_width": 3})
+    work = str(tmp_path / "w")
+    live, archive = stores(spark, base, work)
+    spec = ArchiveSpec(**SPEC, delete_source=True)
+    ArchiveRun(live, archive, narrow, spec, work).run()
+    ArchiveRun(live, archive, narrow, ArchiveSpec("2025-06-01", "2025-07-01", delete_source=True, run_id=2), work).run()
+    assert ids(live, "shop_orders") == [4, 6, 7, 8]
+    assert ids(archive, "archived_orders") == [1, 2, 3, 5]
+    assert ids(live, "order_items") == [14, 16, 17, 18, 19]
