@@ -38,7 +38,7 @@ def purge_store(
     store_side: str,
     keys_folder: str,
     table_names: dict[str, str] | None = None,
-    parallelism: int = 4,
+    parallelism: int = 8,
 ) -> list[dict]:
     """Purge ``roots`` and ``children`` of ``source`` into ``target``.
 
