@@ -36,6 +36,7 @@ def orders_sink(spark: SparkSession, base_dir: str, work_dir: str) -> UpsertSink
     return UpsertSink(
         _archive(spark, base_dir, work_dir), "archived_orders", ["id"], schema,
         select=lambda df: selection.select_root(df, policy, WINDOW_START, WINDOW_END, TENANTS),
+        bucket_width=policy.bucket_width,
     )
 
 
@@ -54,6 +55,7 @@ def order_logs_sink(spark: SparkSession, base_dir: str, work_dir: str) -> Upsert
     return UpsertSink(
         store, "order_logs", ["id"], live.schema("order_logs"),
         select=lambda df: selection.children_of(df, keys, policy),
+        bucket_width=policy.bucket_width,
     )
 
 

@@ -14,7 +14,9 @@ merge-on-read sink instead:
   with a version column, the row with the greatest version (a delta wins a
   tie with the stored row, so an update that is not older replaces it).
   Deltas are pruned by the ``batch_id`` partition, so a compaction reads only
-  the deltas it has not folded yet.
+  the deltas it has not folded yet.  With ``bucket_width`` the table is laid
+  out in id buckets and a compaction rewrites only the buckets the new
+  deltas touch.
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ from pyspark.sql import types as T
 
 from coldvault.operators import merge
 from coldvault.sources import fs
-from coldvault.sources.store import TableStore
+from coldvault.sources.store import TableStore, bucket_labels
 
 BATCH = "batch_id"
 
@@ -41,14 +43,16 @@ class UpsertSink:
         schema: T.StructType,
         version_col: str | None = None,
         select: Callable[[DataFrame], DataFrame] | None = None,
+        bucket_width: int | None = None,
     ):
         if not store.root:
             raise PermissionError("the sink needs a writable store")
         self.store, self.table, self.key = store, table, list(key)
         self.schema, self.version_col = schema, version_col
         self.select = select or (lambda df: df)
+        self.bucket_width = bucket_width if bucket_width and len(self.key) == 1 else None
         self.deltas = f"{store.root}/{table}__deltas"
-        self.marker = f"{self.deltas}/_folded"
+        self.markers = f"{self.deltas}/_compactions"
 
     # -- streaming side -----------------------------------------------------
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -58,9 +62,10 @@ class UpsertSink:
 
     # -- compaction ----------------------------------------------------------
     def _folded(self) -> int:
-        if not fs.exists(self.store.spark, self.marker):
-            return -1
-        return int(fs.read_text(self.store.spark, self.marker).strip())
+        """The last batch folded into the table: each compaction leaves a
+        marker named after it, so no marker is ever rewritten."""
+        names = [n for n in fs.list_names(self.store.spark, self.markers) if n.startswith("folded-")]
+        return max((int(n.split("-", 1)[1]) for n in names), default=-1)
 
     def _committed_batches(self) -> list[int]:
         out = []
@@ -74,15 +79,20 @@ class UpsertSink:
         spark = self.store.spark
         folded = self._folded()
         batches = [b for b in self._committed_batches() if b > folded]
-        base = self.store.read_or_empty(self.table, self.schema)
         if not batches:
             if not self.store.has(self.table):
-                return self.store.write(self.table, base)
-            return base.count()
+                return self._write(self.spark_empty(), None)
+            return self.store.read(self.table).count()
         paths = [f"{self.deltas}/{BATCH}={b}" for b in batches]
         deltas = spark.read.option("basePath", self.deltas).parquet(*paths)
         fields = [F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in self.schema]
         incoming = deltas.select(*fields, F.col(BATCH).cast("int").alias(BATCH))
+        touched = None
+        if self.bucket_width and self.store.manifest(self.table) is not None:
+            touched = bucket_labels(incoming, self.key[0], self.bucket_width)
+            base = self.store.read_buckets(self.table, touched)
+        else:
+            base = self.store.read_or_empty(self.table, self.schema)
         stored = merge.align_columns(base, self.schema).withColumn(BATCH, F.lit(-1))
         candidates = stored.unionByName(incoming)
         if self.version_col:
@@ -92,9 +102,18 @@ class UpsertSink:
         else:
             order = F.struct(F.col(BATCH))
         packed = F.struct(*[F.col(f"`{c}`") for c in self.schema.fieldNames()])
-        keyed = candidates.where(merge._not_null(self.key))
+        keyed = candidates.where(merge.not_null(self.key))
         merged = keyed.groupBy(*self.key).agg(F.max_by(packed, order).alias("__row")).select("__row.*")
-        loose = candidates.where(~merge._not_null(self.key)).drop(BATCH)
-        rows = self.store.write(self.table, merged.unionByName(loose))
-        fs.write_text(spark, self.marker, f"{batches[-1]}\n")
+        loose = candidates.where(~merge.not_null(self.key)).drop(BATCH)
+        rows = self._write(merged.unionByName(loose), touched)
+        fs.write_text(spark, f"{self.markers}/folded-{batches[-1]:012d}", f"{rows}\n")
         return rows
+
+    def spark_empty(self) -> DataFrame:
+        return self.store.spark.createDataFrame([], self.schema)
+
+    def _write(self, rows: DataFrame, touched) -> int:
+        if self.bucket_width is None:
+            return self.store.write(self.table, rows)
+        total, _ = self.store.write_buckets(self.table, rows, self.key[0], self.bucket_width, touched)
+        return total

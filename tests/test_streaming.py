@@ -75,3 +75,18 @@ def test_streamed_ledger_state_equals_the_batch_view(spark, tmp_path):
     sink.write_batch(events.where("event_id IN (1, 2, 4)"), 1)
     got = sorted(map(tuple, sink.store.read("ledger_state").collect()))
     assert got == sorted(map(tuple, current_state(events).collect()))
+
+
+def test_bucketed_compaction_rewrites_only_touched_buckets(spark, tmp_path):
+    store = TableStore(spark, root=str(tmp_path / "archive"))
+    schema = spark.createDataFrame([], CALLS).schema
+    sink = UpsertSink(store, "t", ["id"], schema, bucket_width=10)
+    sink.write_batch(spark.createDataFrame([(1, "a", t(1)), (15, "b", t(1)), (27, "c", t(1))], CALLS), 0)
+    assert sink.compact() == 3
+    first = store.manifest("t")["buckets"]
+    sink.write_batch(spark.createDataFrame([(16, "b2", t(2)), (None, "loose", t(2))], CALLS), 1)
+    assert sink.compact() == 5
+    second = store.manifest("t")["buckets"]
+    assert second["0"] == first["0"] and second["2"] == first["2"] and second["1"] != first["1"]
+    got = sorted((r["id"] if r["id"] is not None else -1, r["status"]) for r in store.read("t").collect())
+    assert got == [(-1, "loose"), (1, "a"), (15, "b"), (16, "b2"), (27, "c")]
