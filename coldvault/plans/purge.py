@@ -6,6 +6,12 @@ to the run folder, so rewriting the parent cannot change what the children
 lose.  Child tables are rewritten before their parent.  Each table's
 ``rows_before`` and ``rows_after`` are counted by the rewrite job itself
 (``Observation``), so a purge reads each table once.
+
+Keyed tables keep the id-bucket layout of their policy.  When the current
+version is already bucketed, a purge first finds the buckets holding doomed
+rows (reading only the key and the time or link column) and rewrites just
+those; keys that ascend with time keep old rows in few buckets, so a purge
+of old rows costs those buckets rather than the whole table.
 """
 
 from __future__ import annotations
@@ -17,15 +23,39 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from coldvault.operators import retention
-from coldvault.policy import Catalog
-from coldvault.sources.store import TableStore
+from coldvault.operators.selection import children_of
+from coldvault.policy import Catalog, TablePolicy
+from coldvault.sources.store import TableStore, bucket_labels
+
+
+def _width(policy: TablePolicy) -> int | None:
+    return policy.bucket_width if policy.bucket_width and len(policy.key) == 1 else None
 
 
-def _counted_rewrite(store: TableStore, name: str, source: DataFrame, purge) -> tuple[int, int]:
-    before = Observation()
-    observed = source.observe(before, F.count(F.lit(1)).alias("rows"))
-    after = store.write(name, purge(observed))
-    return int(before.get["rows"]), after
+def _counted_rewrite(
+    source: TableStore, target: TableStore, name: str, policy: TablePolicy, purge, doomed
+) -> tuple[int, int]:
+    """Write the purged table to ``target``; returns ``(rows_before, rows_after)``.
+
+    ``purge`` maps rows to the surviving rows, ``doomed`` to the deleted ones.
+    """
+    m = source.manifest(name)
+    if m is not None and target.current_path(name) == source.current_path(name):
+        key, width = m["key"], m["width"]
+        before = sum(e["rows"] for e in m["buckets"].values())
+        touched = bucket_labels(doomed(source.read(name)), key, width)
+        if not touched:
+            return before, before
+        after, _ = target.write_buckets(name, purge(source.read_buckets(name, touched)), key, width, touched)
+        return before, after
+    counted = Observation()
+    observed = source.read(name).observe(counted, F.count(F.lit(1)).alias("rows"))
+    width = _width(policy)
+    if width is None:
+        after = target.write(name, purge(observed))
+    else:
+        after, _ = target.write_buckets(name, purge(observed), policy.key[0], width, None)
+    return int(counted.get["rows"]), after
 
 
 def purge_store(
@@ -62,7 +92,9 @@ def purge_store(
         policy = catalog.policy(child)
         table = names.get(child, child)
         before, after = _counted_rewrite(
-            target, table, source.read(table), lambda df: retention.purge_children(df, doomed[policy.parent], policy)
+            source, target, table, policy,
+            lambda df: retention.purge_children(df, doomed[policy.parent], policy),
+            lambda df: children_of(df, doomed[policy.parent], policy),
         )
         return dict(table_name=table, rows_before=before, rows_deleted=before - after, rows_after=after)
 
@@ -70,7 +102,9 @@ def purge_store(
         policy = catalog.policy(root)
         table = names.get(root, root)
         before, after = _counted_rewrite(
-            target, table, source.read(table), lambda df: retention.purge_roots(df, policy.time_col, cutoff, store_side)
+            source, target, table, policy,
+            lambda df: retention.purge_roots(df, policy.time_col, cutoff, store_side),
+            lambda df: df.where(retention.doomed_roots(df, policy.time_col, cutoff, store_side)),
         )
         return dict(table_name=table, rows_before=before, rows_deleted=before - after, rows_after=after)
 

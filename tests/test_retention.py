@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from fixtures import edge_tables
+from fixtures import ITEM_CASES, ORDER_CASES, edge_tables, write_edge_store
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from coldvault.operators import reports, retention
+from coldvault.plans.purge import purge_store
 from coldvault.policy import shop_catalog
+from coldvault.sources.store import TableStore
 
 CATALOG = shop_catalog()
 CUTOFF = "2025-07-01"
@@ -65,3 +67,44 @@ def test_preview_equals_rows_purged(spark, orders, links):
     cutoff = dt.datetime(2025, 7, 1)
     doomed_ids = {i for i, t in orders if t is not None and t.replace(microsecond=0) < cutoff}
     assert previewed_items == sum(1 for k in links if k in doomed_ids)
+
+
+def _brute_force_live_purge(cutoff: str, orders: set[int], items: set[int]) -> tuple[set[int], set[int]]:
+    """The live purge worked out row by row in Python."""
+    limit = dt.datetime.fromisoformat(cutoff)
+    created = {oid: (dt.datetime.fromisoformat(t) if t else None) for oid, _, t in ORDER_CASES}
+    doomed = {oid for oid in orders if created[oid] is not None and created[oid] < limit}
+    links = dict(ITEM_CASES)
+    return orders - doomed, {iid for iid in items if links[iid] not in doomed}
+
+
+def test_purge_of_bucketed_store_rewrites_only_buckets_with_doomed_rows(spark, tmp_path):
+    narrow = CATALOG.with_overrides(shop_orders={"bucket_width": 3}, order_items={"bucket_width": 3})
+    base = write_edge_store(spark, str(tmp_path / "base"))
+    live = TableStore(spark, base=base, root=str(tmp_path / "live"), names=("shop_orders", "order_items"))
+    orders, items = {oid for oid, _, _ in ORDER_CASES}, {iid for iid, _ in ITEM_CASES}
+
+    def purge(cutoff, n):
+        report = purge_store(live, live, narrow, cutoff, ("shop_orders",), ("order_items",), retention.LIVE, str(tmp_path / f"keys{n}"))
+        return {r["table_name"]: (r["rows_before"], r["rows_after"]) for r in report}
+
+    first = purge(CUTOFF, 1)
+    orders, items = _brute_force_live_purge(CUTOFF, orders, items)
+    assert set(ids(live.read("shop_orders"))) == orders and set(ids(live.read("order_items"))) == items
+    assert first == {"shop_orders": (8, len(orders)), "order_items": (10, len(items))}
+    o1, i1 = live.manifest("shop_orders")["buckets"], live.manifest("order_items")["buckets"]
+    assert sorted(o1) == ["0", "1", "2"] and sorted(i1) == ["3", "4", "5", "6"]
+
+    # Only order 2 is older than this cutoff: its bucket and its items' buckets change.
+    second = purge("2025-08-01", 2)
+    orders, items = _brute_force_live_purge("2025-08-01", orders, items)
+    assert set(ids(live.read("shop_orders"))) == orders and set(ids(live.read("order_items"))) == items
+    assert second == {"shop_orders": (7, len(orders)), "order_items": (9, len(items))}
+    o2, i2 = live.manifest("shop_orders")["buckets"], live.manifest("order_items")["buckets"]
+    assert sorted(o2) == ["1", "2"] and o2["1"] == o1["1"] and o2["2"] == o1["2"]
+    assert sorted(i2) == ["4", "5", "6"] and i2["5"] == i1["5"] and i2["6"] == i1["6"] and i2["4"] != i1["4"]
+
+    # Nothing is older than the earliest order: no table gets a new version.
+    versions = live.current_path("shop_orders"), live.current_path("order_items")
+    assert purge("2020-01-01", 3) == {"shop_orders": (len(orders), len(orders)), "order_items": (len(items), len(items))}
+    assert (live.current_path("shop_orders"), live.current_path("order_items")) == versions
