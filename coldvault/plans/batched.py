@@ -9,9 +9,13 @@ removes every live row with those keys.  Each round is one ledger event; a
 restarted move skips the rounds the ledger shows completed and goes on with
 the next one, so the final stores equal those of a single move.
 
-Every round rewrites the archive and live tables, so the total cost grows
-with rounds x table size; use ``ArchiveRun`` (one pass) unless the sink
-really needs bounded rounds.
+When the policy sets a ``bucket_width`` the tables are written in id
+buckets: the first round lays a table out in buckets, and every later round
+reads and rewrites only the buckets its keys fall in.  Rounds take ascending
+key ranges, so each touches few buckets and the total cost stays near one
+pass over the moved rows.  Without buckets every round rewrites both tables;
+use ``ArchiveRun`` (one pass) then, unless the sink really needs bounded
+rounds.
 """
 
 from __future__ import annotations
@@ -23,7 +27,7 @@ from coldvault.operators import merge, ranking
 from coldvault.plans.ledger import ROUND, RunLedger
 from coldvault.policy import ArchiveSpec, TablePolicy
 from coldvault.sources import fs
-from coldvault.sources.store import TableStore
+from coldvault.sources.store import TableStore, bucket_labels
 
 ROUND_SCHEMA = "round int, first_id bigint, last_id bigint, rows bigint, moved_total bigint"
 
@@ -46,6 +50,23 @@ class BatchedMove:
         self.work_dir = work_dir.rstrip("/")
         self.ledger = ledger or RunLedger(self.spark, f"{self.work_dir}/ledger")
         self.partitions = partitions
+        self.width = policy.bucket_width or None
+
+    def _view(self, store: TableStore, table: str, touched: list[str] | None) -> DataFrame:
+        """The touched buckets of a bucketed table, the whole table otherwise
+        (an empty one, shaped like the live table, before the first write)."""
+        if not store.has(table):
+            return self.spark.createDataFrame([], self.live.schema(self.policy.name))
+        if touched is not None and store.manifest(table) is not None:
+            return store.read_buckets(table, touched)
+        return store.read(table)
+
+    def _commit(self, store: TableStore, table: str, rows: DataFrame, touched: list[str] | None) -> int:
+        """Write what ``_view`` read, changed; returns the rows written."""
+        if self.width is None:
+            return store.write(table, rows)
+        partial = touched if store.manifest(table) is not None else None
+        return store.write_buckets(table, rows, self.policy.key[0], self.width, partial)[1]
 
     def _staged_positions(self) -> DataFrame:
         """Selected keys (one row each, live copies counted) with their position."""
@@ -76,17 +97,21 @@ class BatchedMove:
                 continue
             ids = staged.where(F.col("position").between(lo, hi)).select(key)
             bounds = ids.agg(F.min(key), F.max(key)).first()
-            live_df = self.live.read(self.policy.name)
+            # At most batch_size keys, so at most batch_size bucket labels.
+            touched = bucket_labels(ids, key, self.width) if self.width else None
+            live_df = self._view(self.live, self.policy.name, touched)
             rows = live_df.join(ids, key, "left_semi")
-            dest = self.archive.read(self.policy.archive_table)
-            self.archive.write(
-                self.policy.archive_table, merge.upsert_rows(dest, rows, [key], self.policy.version_col)
+            dest = self._view(self.archive, self.policy.archive_table, touched)
+            self._commit(
+                self.archive, self.policy.archive_table, merge.upsert_rows(dest, rows, [key], self.policy.version_col), touched
             )
-            archived = self.archive.read(self.policy.archive_table).select(key).join(ids, key, "left_semi")
+            archived = self._view(self.archive, self.policy.archive_table, touched).select(key).join(ids, key, "left_semi")
             before = Observation()
-            after = self.live.write(
+            after = self._commit(
+                self.live,
                 self.policy.name,
                 merge.delete_keys(live_df.observe(before, F.count(F.lit(1)).alias("n")), archived, [key]),
+                touched,
             )
             removed = int(before.get["n"]) - after
             moved += removed

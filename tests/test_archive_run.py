@@ -135,3 +135,26 @@ def test_bucketed_move_removes_only_moved_rows(spark, base, tmp_path):
     assert ids(live, "shop_orders") == [4, 6, 7, 8]
     assert ids(archive, "archived_orders") == [1, 2, 3, 5]
     assert ids(live, "order_items") == [14, 16, 17, 18, 19]
+
+
+def test_batched_move_in_rounds_touches_only_the_buckets_of_each_round(spark, base, tmp_path):
+    from coldvault.plans.batched import BatchedMove
+
+    narrow = CATALOG.with_overrides(shop_orders={"bucket_width": 3})
+    work = str(tmp_path / "w")
+    live, archive = stores(spark, base, work)
+    # Every order but 7 (NULL time) is in this window; rounds of two ids.
+    spec = ArchiveSpec("2025-06-01", "2026-12-31", batch_size=2, delete_source=True)
+    mover = BatchedMove(live, archive, narrow.policy("shop_orders"), spec, work)
+    assert mover.run() == [(1, 1, 2, 2, 2), (2, 3, 4, 2, 4), (3, 5, 6, 2, 6), (4, 8, 8, 1, 7)]
+    assert ids(live, "shop_orders") == [7]
+    assert ids(archive, "archived_orders") == [1, 2, 3, 4, 5, 6, 8]
+    # Bucket 0 (ids 0-2) was written by round 1 only, bucket 1 last by round 3.
+    paths = {b: e["path"] for b, e in archive.manifest("archived_orders")["buckets"].items()}
+    assert sorted(paths) == ["0", "1", "2"]
+    assert "/v000001/" in paths["0"] and "/v000003/" in paths["1"] and "/v000004/" in paths["2"]
+    # A restart finds every round completed and writes nothing.
+    current = live.current_path("shop_orders"), archive.current_path("archived_orders")
+    again = BatchedMove(live, archive, narrow.policy("shop_orders"), spec, work)
+    assert again.run() == [(1, 1, 2, 2, 2), (2, 3, 4, 2, 4), (3, 5, 6, 2, 6), (4, 8, 8, 1, 7)]
+    assert (live.current_path("shop_orders"), archive.current_path("archived_orders")) == current
