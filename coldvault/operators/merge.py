@@ -106,6 +106,46 @@ def upsert_rows(
     return kept.unionByName(one)
 
 
+# Copies of one row that a single task emits at most; rows needing more are
+# cut into chunks of this size and the chunks spread over tasks.
+REPLICATE_CHUNK = 100_000
+
+
+def replicate(counted: DataFrame, n_col: str, chunk: int = REPLICATE_CHUNK) -> DataFrame:
+    """Each row of ``counted`` repeated ``n_col`` times (``n_col`` dropped).
+
+    Rows needing at most ``chunk`` copies are expanded where they are.  A row
+    needing more (one group of copies may hold a large share of a table) is
+    first cut into chunk rows, which are spread over tasks by an explicit
+    repartition that adaptive execution does not coalesce, and then each
+    chunk is expanded; no task emits more than ``chunk`` copies of a row.
+    """
+    cols = [F.col(f"`{c}`") for c in counted.columns if c != n_col]
+    n = F.col(n_col)
+    copy = "__copy"
+    small = counted.where(n <= chunk).select(*cols, F.explode(F.array_repeat(F.lit(True), n.cast("int"))).alias(copy))
+    first = F.explode(F.sequence(F.lit(0).cast("bigint"), F.ceil(n / F.lit(chunk)).cast("bigint") - 1)).alias("__chunk")
+    parts = int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    chunks = counted.where(n > chunk).select(*cols, n, first).repartition(parts, "__chunk", *cols)
+    width = F.least(F.lit(chunk).cast("bigint"), n - F.col("__chunk") * F.lit(chunk)).cast("int")
+    large = chunks.select(*cols, F.explode(F.array_repeat(F.lit(True), width)).alias(copy))
+    return small.unionByName(large).drop(copy)
+
+
+def multiset_minus(left: DataFrame, right: DataFrame, chunk: int = REPLICATE_CHUNK) -> DataFrame:
+    """``left EXCEPT ALL right`` (NULL equal to NULL) on columns of the same names.
+
+    A row is counted with +1 per left copy and -1 per right copy in one
+    partially aggregated ``groupBy`` over all columns, and kept as often as
+    its count is positive.  Unlike a plain ``exceptAll``, a row repeated a
+    huge number of times is re-expanded by many tasks (``replicate``).
+    """
+    sign = "__sign"
+    both = left.select("*", F.lit(1).alias(sign)).unionByName(right.select(*left.columns, F.lit(-1).alias(sign)))
+    counted = both.groupBy(*[F.col(f"`{c}`") for c in left.columns]).agg(F.sum(sign).alias("__n"))
+    return replicate(counted.where(F.col("__n") > 0), "__n", chunk)
+
+
 def append_keyless(dest: DataFrame, incoming: DataFrame, match_cols: Sequence[str] = ()) -> DataFrame:
     """Rows to append to a keyless table so that reruns add nothing.
 
@@ -120,11 +160,11 @@ def append_keyless(dest: DataFrame, incoming: DataFrame, match_cols: Sequence[st
         dest = dest.join(wanted, list(match_cols), "left_semi").unionByName(dest.where(~_not_null(match_cols)))
     has_map = any(isinstance(f.dataType, T.MapType) for f in dest.schema)
     if not has_map:
-        return aligned.exceptAll(dest)
+        return multiset_minus(aligned, dest)
     names = dest.columns
     cmp_in = aligned.select(*[comparable(F.col(c), dest.schema[c].dataType).alias(c) for c in names])
     cmp_dest = dest.select(*[comparable(F.col(c), dest.schema[c].dataType).alias(c) for c in names])
-    extra = cmp_in.exceptAll(cmp_dest)
+    extra = multiset_minus(cmp_in, cmp_dest)
     restored = [F.map_from_entries(F.col(c)).alias(c) if isinstance(dest.schema[c].dataType, T.MapType) else F.col(c) for c in names]
     return extra.select(*restored)
 

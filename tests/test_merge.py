@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from coldvault.operators import merge
 
@@ -61,6 +66,28 @@ def test_keyless_append_keeps_the_larger_count(spark):
     assert sorted(tuple(r) for r in out.collect()) == [(1, "a")] * 3 + [(1, "b")]
 
 
+rows_of = st.lists(st.tuples(st.sampled_from([1, 2, None]), st.sampled_from(["a", "b", None])), max_size=14)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(left=rows_of, right=rows_of)
+def test_multiset_minus_matches_counting_in_python(spark, left, right):
+    schema = "order_id bigint, k string"
+    got = merge.multiset_minus(spark.createDataFrame(left, schema), spark.createDataFrame(right, schema), chunk=2)
+    assert Counter(tuple(r) for r in got.collect()) == Counter(left) - Counter(right)
+
+
+def test_a_hot_group_of_copies_is_expanded_by_several_tasks(spark):
+    schema = "order_id bigint, k string"
+    left = spark.createDataFrame([(1, "hot")] * 40 + [(2, None)] * 3, schema)
+    right = spark.createDataFrame([(1, "hot")] * 2 + [(2, None)], schema)
+    got = merge.multiset_minus(left, right, chunk=5).withColumn("task", F.spark_partition_id())
+    rows = got.collect()
+    assert Counter((r["order_id"], r["k"]) for r in rows) == {(1, "hot"): 38, (2, None): 2}
+    tasks = Counter(r["task"] for r in rows if r["k"] == "hot")
+    assert len(tasks) > 1
+
+
 def test_reduce_to_keys_counts_copies_and_flags_clashes(spark):
     df = spark.createDataFrame([(1, "a", None, 1), (1, "a", None, 1), (2, "x", None, 1), (2, "y", None, 1)], SCHEMA)
     got = {r["id"]: (r["__copies"], r["__clash"]) for r in merge.reduce_to_keys(df, ["id"]).collect()}
