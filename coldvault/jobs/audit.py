@@ -342,6 +342,15 @@ def dedupe_incoming_versions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 SAMPLE_FRACTION = 0.1
 SAMPLE_SEED = 20250701
+_SAMPLE_BUCKETS = 1_000_000
+
+
+def key_sample(key: str, fraction: float, seed: int = SAMPLE_SEED):
+    """True for about ``fraction`` of the key values, the same ones in every table."""
+    if not 0 < fraction <= 1:
+        raise ValueError("fraction must be in (0, 1]")
+    slot = F.pmod(F.xxhash64(F.col(key), F.lit(seed)), F.lit(_SAMPLE_BUCKETS))
+    return slot < F.lit(int(round(fraction * _SAMPLE_BUCKETS)))
 
 
 def sampled_archive_verify(spark: SparkSession, base_dir: str, fraction: float = SAMPLE_FRACTION) -> DataFrame:
@@ -351,14 +360,17 @@ def sampled_archive_verify(spark: SparkSession, base_dir: str, fraction: float =
     The sample is the point of this check: comparing whole rows is the
     expensive part of a reconciliation, so only ``fraction`` of the selected
     rows are joined with the archive, and the counts are scaled back up.
+    Keys are sampled by a seeded hash, so the same predicate cuts the archive
+    side to the sampled keys before the join and only about ``fraction`` of
+    either table is shuffled; every copy of a sampled key is compared.
     """
     selected = _selected(spark, base_dir)
     archive = archive_store(spark, base_dir)
     rows = []
     for name, arch in PAIRS:
         total = selected[name].count()
-        sample = selected[name].where(F.rand(SAMPLE_SEED) < F.lit(fraction))
-        states = audit.archive_state(sample, archive.read(arch), ["id"])
+        sample = selected[name].where(key_sample("id", fraction))
+        states = audit.archive_state(sample, archive.read(arch).where(key_sample("id", fraction)), ["id"])
         c = states.agg(
             F.count(F.lit(1)).alias("n"),
             F.count(F.when(F.col("__state") == audit.MISSING, 1)).alias("missing"),
