@@ -15,11 +15,12 @@ from pyspark.sql import SparkSession
 
 # Settings for archive workloads: adaptive execution re-plans joins at run
 # time (broadcasting a side only after measuring it, splitting skewed join
-# partitions, coalescing small shuffle partitions).
+# and rebalance partitions, coalescing small shuffle partitions).
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.optimizeSkewsInRebalancePartitions": "true",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
     "spark.sql.files.maxPartitionBytes": "128MB",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",

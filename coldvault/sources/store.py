@@ -195,7 +195,11 @@ class TableStore:
             raise ValueError(f"{name} is not bucketed yet; rewrite every bucket first")
         version = self._next_version(name)
         data = f"{version}/data"
-        df.withColumn(BUCKET, bucket_of(key, width)).write.partitionBy(BUCKET).parquet(data)
+        # Rows usually arrive hash-partitioned by key (after a join), so each
+        # task would hold every bucket and write one file per bucket.  A
+        # rebalance on the bucket gathers each bucket into few files, and
+        # adaptive execution splits a bucket that is too large over tasks.
+        df.withColumn(BUCKET, bucket_of(key, width)).hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(data)
         has_buckets = any(d.startswith(f"{BUCKET}=") for d in fs.list_dirs(self.spark, data))
         counts = self.spark.read.parquet(data).groupBy(BUCKET).count().collect() if has_buckets else []
         written = {}
