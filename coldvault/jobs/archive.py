@@ -29,7 +29,7 @@ from coldvault.operators import audit, merge, selection
 from coldvault.plans.archive import ArchiveRun, report_frame
 from coldvault.plans.ledger import RunLedger
 from coldvault.policy import ArchiveSpec
-from coldvault.sources.store import TableStore
+from coldvault.sources.store import TableStore, observed_rows
 
 log = logging.getLogger(__name__)
 
@@ -170,7 +170,7 @@ def delete_moved_items(spark: SparkSession, base_dir: str) -> DataFrame:
     out = live_store(spark, base_dir, root=f"{run_folder(spark, 'delete-moved-items')}/live")
     before = Observation()
     kept = out.write("order_items", merge.delete_keys(items.observe(before, F.count(F.lit(1)).alias("rows")), removable, ["id"]))
-    log.info("order_items: %d rows removed, %d kept", before.get["rows"] - kept, kept)
+    log.info("order_items: %d rows removed, %d kept", observed_rows(before) - kept, kept)
     return out.read("order_items")
 
 

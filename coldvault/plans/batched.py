@@ -27,7 +27,7 @@ from coldvault.operators import merge, ranking
 from coldvault.plans.ledger import ROUND, RunLedger
 from coldvault.policy import ArchiveSpec, TablePolicy
 from coldvault.sources import fs
-from coldvault.sources.store import TableStore, bucket_labels
+from coldvault.sources.store import TableStore, bucket_labels, observed_rows
 
 ROUND_SCHEMA = "round int, first_id bigint, last_id bigint, rows bigint, moved_total bigint"
 
@@ -113,7 +113,7 @@ class BatchedMove:
                 merge.delete_keys(live_df.observe(before, F.count(F.lit(1)).alias("n")), archived, [key]),
                 touched,
             )
-            removed = int(before.get["n"]) - after
+            removed = observed_rows(before, "n") - after
             moved += removed
             self.ledger.append(dict(
                 run_id=self.spec.run_id, attempt=attempt, table_name=self.policy.name, phase=ROUND,

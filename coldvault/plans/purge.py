@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from coldvault.operators import retention
 from coldvault.operators.selection import children_of
 from coldvault.policy import Catalog, TablePolicy
-from coldvault.sources.store import TableStore, bucket_labels
+from coldvault.sources.store import TableStore, bucket_labels, observed_rows
 
 
 def _width(policy: TablePolicy) -> int | None:
@@ -55,7 +55,7 @@ def _counted_rewrite(
         after = target.write(name, purge(observed))
     else:
         after, _ = target.write_buckets(name, purge(observed), policy.key[0], width, None)
-    return int(counted.get["rows"]), after
+    return observed_rows(counted), after
 
 
 def purge_store(

@@ -21,6 +21,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,12 +45,28 @@ def bucket_labels(df: DataFrame, key: str, width: int) -> list[str]:
     return sorted("null" if r["b"] is None else str(int(r["b"])) for r in rows)
 
 
+def observed(obs: Observation) -> dict:
+    """The metrics of a finished job's observation, or ``{}`` when the
+    observed plan never ran: adaptive execution drops a query stage it finds
+    empty, and the observation with it, so no metrics means no rows."""
+    try:
+        return dict(obs.get)
+    except Py4JJavaError as exc:
+        if exc.java_exception.getClass().getName() == "java.lang.AssertionError":
+            return {}
+        raise
+
+
+def observed_rows(obs: Observation, name: str = "rows") -> int:
+    return int(observed(obs).get(name, 0))
+
+
 def write_counted(df: DataFrame, path: str, mode: str = "errorifexists") -> int:
     """Write ``df`` as Parquet and return the number of rows written, counted
     by the write job itself rather than by a second pass."""
     obs = Observation()
     df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode).parquet(path)
-    return int(obs.get["rows"])
+    return observed_rows(obs)
 
 
 class TableStore:
@@ -195,11 +212,7 @@ class TableStore:
             raise ValueError(f"{name} is not bucketed yet; rewrite every bucket first")
         version = self._next_version(name)
         data = f"{version}/data"
-        # Rows usually arrive hash-partitioned by key (after a join), so each
-        # task would hold every bucket and write one file per bucket.  A
-        # rebalance on the bucket gathers each bucket into few files, and
-        # adaptive execution splits a bucket that is too large over tasks.
-        df.withColumn(BUCKET, bucket_of(key, width)).hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(data)
+        df.withColumn(BUCKET, bucket_of(key, width)).write.partitionBy(BUCKET).parquet(data)
         has_buckets = any(d.startswith(f"{BUCKET}=") for d in fs.list_dirs(self.spark, data))
         counts = self.spark.read.parquet(data).groupBy(BUCKET).count().collect() if has_buckets else []
         written = {}

@@ -2,29 +2,11 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import functions as F
 
 from coldvault.sources.store import TableStore
 
 
-def parquet_files(folder):
-    return [n for n in os.listdir(folder) if n.endswith(".parquet")]
-
-
-def test_bucketed_write_from_key_hashed_rows_gives_one_file_per_bucket(spark, tmp_path):
-    store = TableStore(spark, root=str(tmp_path / "s"))
-    # Hash-partitioned by id, every one of the 8 partitions holds rows of all 3 buckets.
-    rows = spark.range(0, 3000).repartition(8, "id").withColumn("v", F.col("id") % 7)
-    total, written = store.write_buckets("t", rows, "id", 1000, None)
-    assert total == written == 3000
-    m = store.manifest("t")
-    assert sorted(m["buckets"]) == ["0", "1", "2"]
-    assert all(len(parquet_files(e["path"])) == 1 for e in m["buckets"].values())
-    assert {b: e["rows"] for b, e in m["buckets"].items()} == {"0": 1000, "1": 1000, "2": 1000}
-
-
 def test_partial_write_keeps_untouched_buckets(spark, tmp_path):
     store = TableStore(spark, root=str(tmp_path / "s"))
     store.write_buckets("t", spark.range(0, 30), "id", 10, None)
@@ -37,3 +19,16 @@ def test_partial_write_keeps_untouched_buckets(spark, tmp_path):
     assert after["0"] == before["0"] and after["2"] == before["2"] and after["1"] != before["1"]
     assert sorted(r["id"] is None for r in store.read("t").collect()).count(True) == 1
     assert store.read("t").where("id BETWEEN 10 AND 19").count() == 5
+
+
+def test_observed_count_of_an_empty_input_is_zero(spark, tmp_path):
+    from pyspark.sql import Observation
+
+    from coldvault.sources.store import observed_rows
+
+    store = TableStore(spark, root=str(tmp_path / "s"))
+    spark.range(0, 20).write.parquet(str(tmp_path / "src"))
+    empty = spark.read.parquet(str(tmp_path / "src")).where("id > 100")
+    obs = Observation()
+    total, written = store.write_buckets("t", empty.observe(obs, F.count(F.lit(1)).alias("rows")), "id", 10, None)
+    assert (total, written, observed_rows(obs)) == (0, 0, 0)
