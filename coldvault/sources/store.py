@@ -46,15 +46,18 @@ def bucket_labels(df: DataFrame, key: str, width: int) -> list[str]:
 
 
 def observed(obs: Observation) -> dict:
-    """The metrics of a finished job's observation, or ``{}`` when the
-    observed plan never ran: adaptive execution drops a query stage it finds
-    empty, and the observation with it, so no metrics means no rows."""
+    """The metrics of a finished job's observation.
+
+    Observed plans feed the write directly, with no shuffle between the
+    observation and the write: adaptive execution may drop a query stage
+    whose input it finds empty, and an observation below such a stage would
+    then report nothing although rows passed.  Missing metrics therefore
+    fail loudly rather than count as zero.
+    """
     try:
         return dict(obs.get)
     except Py4JJavaError as exc:
-        if exc.java_exception.getClass().getName() == "java.lang.AssertionError":
-            return {}
-        raise
+        raise RuntimeError("the observed plan reported no metrics") from exc
 
 
 def observed_rows(obs: Observation, name: str = "rows") -> int:
