@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,3 +59,14 @@ def labelled_sample(
     )
     # At most max_rows pairs of numbers, so the broadcast has a fixed bound.
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label")
+
+
+def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of a string column, end to end, and where each row starts, with the end of the last; null: empty."""
+    if column.null_count:
+        column = pc.fill_null(column, "")
+    wide = column.cast(pa.large_string())
+    _, offsets, data = wide.buffers()
+    starts = np.frombuffer(offsets, np.int64, len(wide) + 1, wide.offset * 8) if offsets else np.zeros(1, np.int64)
+    raw = np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)
+    return raw[starts[0] : starts[-1]], starts - starts[0]
