@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from coldvault.llm.quality_rules import SPACE
+from coldvault.llm.quality_rules import SPACE, words_of
 from coldvault.llm.tables import read_table, staged
 
 WEIGHTS = (5, 2, 1)
@@ -109,3 +109,25 @@ def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
     mixed = mix(staged(docs, "mix-sizes"))
     return mixed.select("doc_id", "size", "source_size", "target",
         (F.col("size") * F.col("copies") + F.col("part")).alias("taken"), "source")
+
+
+def mixed(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_epochs: int = MAX_EPOCHS) -> DataFrame:
+    """The mix itself: rows of ``docs`` (``text``, ``source``, ``doc_id`` and any others) as often as it takes them.
+
+    The document on a source's cut is shortened to the words that fit.
+    ``n_chars``, if there, follows the text.
+    """
+    keyed = docs.withColumn("_mix_row", F.xxhash64("doc_id", "source", "text"))
+    sizes = staged(keyed.select(F.col("_mix_row").alias("doc_id"), "source", size_of(F.col("text")).alias("size")), "mix-sizes")
+    # Equal rows are merged before the join, and their copies added up.
+    taken = mix(sizes, weights, max_epochs).groupBy(F.col("doc_id").alias("_mix_row")).agg(
+        F.sum("copies").cast("int").alias("_mix_copies"), F.max("part").cast("int").alias("_mix_part")
+    ).where("_mix_copies > 0 or _mix_part > 0")
+    shortened = F.array_join(F.slice(words_of(F.col("text")), 1, F.greatest("_mix_part", F.lit(1))), " ")
+    texts = F.concat(
+        F.array_repeat("text", F.col("_mix_copies")), F.when(F.col("_mix_part") > 0, F.array(shortened)).otherwise(F.array().cast("array<string>")))
+    out = keyed.dropDuplicates(["_mix_row"]).join(taken, "_mix_row").withColumn("_mix_texts", texts).withColumn(
+        "text", F.explode("_mix_texts"))
+    if "n_chars" in docs.columns:
+        out = out.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+    return out.select(docs.columns)
