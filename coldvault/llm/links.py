@@ -11,26 +11,30 @@ from coldvault.llm.tables import staged
 def components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component``, its smallest reachable node, for every node of ``edges`` (``a``, ``b``).
 
-    Edges are rewritten to point at ever smaller nodes: in turn each node's
-    larger neighbours, then its smaller ones, are tied to the smallest node
-    around it.  That leaves one star per component after a number of rounds
-    that grows with the logarithm of the longest path.  Each round is written,
-    so it costs two aggregations and joins and no recomputation.
+    Every node joins the first of its neighbours, and the graph of the joined
+    nodes is treated the same way until no edge is left.  The first round goes
+    by id, which finishes stars around their smallest node at once; later
+    rounds go by a new random order each, so that long chains shrink by a
+    constant share.  Every round is written and never computed again.
     """
-    edges = staged(edges.where("a <> b").select(
-        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges")
-    state = None
-    while True:
-        both = edges.union(edges.select("b", "a"))
-        least = both.groupBy("a").agg(F.min("b").alias("m")).select(F.col("a").alias("node"), F.least("a", "m").alias("m"))
-        large = both.join(least, both["a"] == least["node"]).where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-        large = staged(large.where("a <> b"), "edges")
-        low = large.groupBy("a").agg(F.min("b").alias("m")).select(F.col("a").alias("node"), "m")
-        small = large.join(low, large["a"] == low["node"]).select(F.col("b").alias("a"), F.col("m").alias("b"))
-        edges = staged(small.union(low.select("node", "m")).where("a <> b").distinct(), "edges")
-        row = edges.agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("h")).first()
-        if (row["n"], row["h"]) == state:
-            break
-        state = (row["n"], row["h"])
-    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
-        edges.select(F.col("b"), F.col("b")).distinct())
+    edges = staged(edges.where("a <> b").distinct(), "edges")
+    labels = None
+    turn = 0
+    while labels is None or not edges.isEmpty():
+        order = F.struct(F.xxhash64(F.lit(turn), "b") if turn else F.lit(0).cast("long"), F.col("b"))
+        around = edges.union(edges.select("b", "a")).union(edges.select("a", "a")).union(edges.select("b", "b")).toDF("a", "b")
+        joined = staged(around.groupBy(F.col("a").alias("node")).agg(F.min(order)["b"].alias("head")), "joined")
+        heads = joined.select(F.col("node").alias("n2"), F.col("head").alias("h2"))
+        edges = staged(
+            edges.join(joined, F.col("a") == F.col("node")).join(heads, F.col("b") == F.col("n2"))
+            .where("head <> h2").select(F.least("head", "h2").alias("a"), F.greatest("head", "h2").alias("b")).distinct(), "edges")
+        if labels is None:
+            labels = joined
+        else:
+            labels = labels.join(heads, F.col("head") == F.col("n2"), "left").select("node", F.coalesce("h2", "head").alias("head"))
+        turn += 1
+    if turn == 1:
+        return labels.withColumnRenamed("head", "component")
+    labels = staged(labels, "labels")
+    least = labels.groupBy(F.col("head").alias("h")).agg(F.min("node").alias("component"))
+    return labels.join(least, F.col("head") == F.col("h")).select("node", "component")

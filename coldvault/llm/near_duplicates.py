@@ -1,8 +1,7 @@
 """Exact Jaccard join of documents on word shingles, by recursive regions around pivots.
 
-Jaccard distance is a metric, so distances to common pivots tell how far two
-documents can be apart.  Most documents share nothing, though, and are at
-distance 1 from any pivot; the join first has to find who is near whom.
+Most documents share nothing and are at distance 1 from any pivot document, so
+the join first has to find who is near whom.
 
 1. Documents with equal shingle sets become one.
 2. Single shingles serve as the pivots of many coarse diagrams: a document
@@ -11,9 +10,8 @@ distance 1 from any pivot; the join first has to find who is near whom.
    1e-9.  Within a region a 256-bit sketch of each set tells documents that
    cannot be linked apart, and connected ones form candidate regions.
 3. In a candidate region some documents become pivots and all others are
-   compared with them exactly, skipping pivots that the triangle inequality
-   rules out and documents that are already connected.  Documents that remain
-   unconnected to the region's main component are the pivots of the next round.
+   compared with them exactly.  Documents that remain unconnected to the
+   region's main component are the pivots of the next round, until none is left.
 """
 
 from __future__ import annotations
@@ -28,7 +26,7 @@ from pyspark.sql import functions as F
 
 from coldvault.llm.links import components
 from coldvault.llm.shingles import mix, sets_of, shingle_sets, whole_groups
-from coldvault.llm.tables import read_table, small_batches, staged, utf8
+from coldvault.llm.tables import dealt, read_table, small_batches, staged, utf8
 
 # Similarity from which documents are linked, in percent.
 SIMILARITY = 75
@@ -37,8 +35,8 @@ DIAGRAMS = 26
 # Differing sketch bits up to which two sets may be linked.  At the threshold
 # 32 of 256 differ on average; 69 or more do once in a billion pairs.
 MAX_BITS = 68
-PIVOTS = 48
-PART = 200
+PIVOTS = 96
+PART = 160
 
 _rng = np.random.default_rng(77)
 _TIMES = _rng.integers(1, 2**32, N_HASHES, np.uint32) | np.uint32(1)
@@ -113,17 +111,6 @@ def _candidate_edges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"a": np.concatenate(a), "b": np.concatenate(b)}).drop_duplicates()
 
 
-def linked(a: np.ndarray, b: np.ndarray) -> tuple[bool, float]:
-    """Whether two sorted sets are linked, and their Jaccard distance."""
-    if 100 * min(len(a), len(b)) < SIMILARITY * max(len(a), len(b)):
-        return False, 1 - min(len(a), len(b)) / max(len(a), len(b))  # at least this far apart
-    place = np.searchsorted(b, a)
-    place[place == len(b)] = 0
-    common = int((b[place] == a).sum())
-    union = len(a) + len(b) - common
-    return 100 * common >= SIMILARITY * union, 1 - common / union
-
-
 def _join_region(ids: np.ndarray, pivot: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int]]:
     """Edges that connect the documents of a region as all links between a pivot and any document do."""
     parent = list(range(len(ids)))
@@ -134,25 +121,28 @@ def _join_region(ids: np.ndarray, pivot: np.ndarray, sets: list[np.ndarray]) ->
             i = parent[i]
         return i
 
+    pivots = np.flatnonzero(pivot)
+    if not len(pivots):
+        return []
+    size = np.array([len(s) for s in sets])
+    # For every shingle the pivots that hold it: one look-up gives a document's
+    # overlap with all of them.
+    held = np.concatenate([sets[p] for p in pivots])
+    owner = np.repeat(np.arange(len(pivots)), size[pivots])
+    order = np.argsort(held, kind="stable")
+    owner = owner[order]
+    known, first = np.unique(held[order], return_index=True)
+    count = np.diff(np.append(first, len(held)))
     edges = []
-    pivots = np.flatnonzero(pivot).tolist()
-    between: dict[tuple[int, int], float] = {}
-    for i in pivots + np.flatnonzero(~pivot).tolist():
-        seen: list[tuple[int, float]] = []
-        for p in pivots:
-            if p == i:
-                break  # pivots come first, and are compared with those before them
-            if root(i) == root(p):
-                continue
-            # d(i, p) >= |d(i, q) - d(q, p)| for every pivot q compared so far.
-            if any(abs(d - between[q, p]) > 1 - SIMILARITY / 100 + 1e-9 for q, d in seen if (q, p) in between):
-                continue
-            near, distance = linked(sets[i], sets[p])
-            if near or 100 * min(len(sets[i]), len(sets[p])) >= SIMILARITY * max(len(sets[i]), len(sets[p])):
-                seen.append((p, distance))
-                if pivot[i]:
-                    between[i, p] = between[p, i] = distance
-            if near:
+    for i, shingles in enumerate(sets):
+        place = np.searchsorted(known, shingles)
+        place[place == len(known)] = 0
+        place = place[known[place] == shingles]
+        n = count[place]
+        entries = np.repeat(first[place] - np.cumsum(n) + n, n) + np.arange(n.sum())
+        common = np.bincount(owner[entries], minlength=len(pivots))
+        for p in pivots[100 * common >= SIMILARITY * (size[i] + size[pivots] - common)].tolist():
+            if root(i) != root(p):
                 edges.append((int(ids[i]), int(ids[p])))
                 parent[root(i)] = root(p)
     return edges
@@ -170,9 +160,8 @@ def _exact_edges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _links(docs: DataFrame, members: DataFrame) -> DataFrame:
     """Edges that connect all linked documents of each region; ``members`` has ``doc_id`` and ``cluster``."""
     by_hash = Window.partitionBy("cluster").orderBy(F.xxhash64("doc_id"), "doc_id")
-    texts = staged(
-        docs.select("doc_id", "text").join(members, "doc_id")
-        .withColumn("part", F.lit(0)).select("doc_id", "text", "cluster"), "near-texts")
+    # Merged at every size: the ids grow with the corpus and could not stay a broadcast.
+    texts = staged(docs.select("doc_id", "text").join(members.hint("merge"), "doc_id"), "near-texts")
     sizes = members.groupBy("cluster").agg(F.count(F.lit(1)).alias("n"))
     pivots = staged(members.withColumn("r", F.row_number().over(by_hash)).where(F.col("r") <= PIVOTS).select("doc_id", "cluster"), "near-pivots")
     tried, found, width = pivots, None, PIVOTS
@@ -184,7 +173,7 @@ def _links(docs: DataFrame, members: DataFrame) -> DataFrame:
             "cluster", "doc_id", "text", F.coalesce("pivot", F.lit(False)).alias("pivot"),
             F.explode(F.when(F.col("pivot"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(
                 F.array(F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")))).alias("part"))
-        edges = staged(rows.repartition("cluster", "part").sortWithinPartitions("cluster", "part").mapInPandas(
+        edges = staged(dealt(rows, "cluster", "part").sortWithinPartitions("cluster", "part").mapInPandas(
             _exact_edges, "a long, b long"), "near-links")
         found = edges if found is None else found.union(edges)
         # Only regions with documents that were no pivots yet can hide links.
@@ -221,7 +210,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         F.min("doc_id").alias("first_id"), F.first("regions").alias("regions"), F.first("sketch").alias("sketch")), "near-unique")
     placed = unique.select(
         F.explode("regions").alias("region"), F.col("first_id").alias("doc_id"), *[F.col("sketch")[k].alias(f"s{k}") for k in range(4)])
-    candidates = placed.repartition("region").sortWithinPartitions("region").mapInPandas(_candidate_edges, "a long, b long")
+    candidates = dealt(placed, "region").sortWithinPartitions("region", "doc_id").mapInPandas(_candidate_edges, "a long, b long")
     clusters = staged(components(candidates).select(F.col("node").alias("doc_id"), F.col("component").alias("cluster")), "near-clusters")
     tied = components(_links(docs, clusters))
     known = unique.select("d1", "d2", "first_id").join(tied, F.col("first_id") == F.col("node"), "left").select(

@@ -70,3 +70,8 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     starts = np.frombuffer(offsets, np.int64, len(wide) + 1, wide.offset * 8) if offsets else np.zeros(1, np.int64)
     raw = np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)
     return raw[starts[0] : starts[-1]], starts - starts[0]
+
+
+def dealt(frame: DataFrame, *keys: str) -> DataFrame:
+    """``frame`` with equal ``keys`` in one partition; the partitions are never merged, as rows may take long to handle."""
+    return frame.repartition(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
