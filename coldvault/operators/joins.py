@@ -1,117 +1,31 @@
-"""Key joins that survive hot keys.
+"""Semi- and anti-joins on link columns.
 
 Child tables follow their parent through an equi-join on one link column, and
-one parent (a single order logging webhook retries, say) may own a large
-share of all child rows.  A plain shuffle join sends every row of that key to
-one task.  ``key_join`` therefore:
-
-1. counts child rows per key with a partially aggregated ``groupBy`` over
-   the key column alone (each map task sends one row per key, so counting a
-   hot key is cheap) and collects the keys above ``hot_rows``: there are at
-   most ``rows / hot_rows`` of them, a proven bound;
-2. without hot keys, runs the plain semi- or anti-join, which adaptive
-   execution turns into a broadcast join when the parent-key side turns out
-   small, so the child is then not shuffled at all;
-3. with hot keys, gives each row of a hot key (and, for an anti-join, each
-   row with a NULL key) a salt derived from the row's contents, and
-   replicates the matching parent keys once per salt, so a hot key's rows
-   spread over ``splits`` tasks; cold keys use salt 0 and are not
-   replicated.  One shuffle join on ``(key, salt)`` does the rest.
-
-Semi-joins and anti-joins never duplicate left rows, so replication on the
-right side cannot change the result.
+one parent may own a large share of all child rows.  The join is left plain:
+adaptive execution broadcasts the parent keys when they turn out small, so the
+child is not shuffled, and otherwise splits the partition of a hot key over
+several tasks, whatever its rows hold.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-DEFAULT_HOT_ROWS = 1_000_000
-DEFAULT_MAX_SPLITS = 512
-
-_SALT = "__salt"
-_SPLITS = "__splits"
-
-
-def _all_not_null(cols: Sequence[str]):
-    out = F.col(cols[0]).isNotNull()
-    for c in cols[1:]:
-        out = out & F.col(c).isNotNull()
-    return out
-
-
-def hot_keys(df: DataFrame, cols: Sequence[str], hot_rows: int, max_splits: int = DEFAULT_MAX_SPLITS) -> DataFrame:
-    """Keys holding at least ``hot_rows`` rows, with the number of splits each needs."""
-    counts = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__rows"))
-    return (
-        counts.where(F.col("__rows") >= hot_rows)
-        .where(_all_not_null(cols))
-        .select(
-            *cols,
-            F.least(F.lit(max_splits), F.ceil(F.col("__rows") / F.lit(hot_rows)).cast("int")).alias(_SPLITS),
-        )
-    )
 
 
 def key_join(
-    left: DataFrame,
-    right: DataFrame,
-    left_cols: Sequence[str],
-    right_cols: Sequence[str],
-    how: str = "left_semi",
-    hot_rows: int = DEFAULT_HOT_ROWS,
-    max_splits: int = DEFAULT_MAX_SPLITS,
-    salt: bool = True,
+    left: DataFrame, right: DataFrame, left_cols: Sequence[str], right_cols: Sequence[str], how: str = "left_semi"
 ) -> DataFrame:
     """``left`` semi- or anti-joined with ``right`` on ``left_cols == right_cols``.
 
-    Returns only ``left``'s columns.  NULL keys never match.  ``salt=False``
-    skips the hot-key count (for inputs already known to be free of hot keys).
+    Returns only ``left``'s columns.  NULL keys never match, so a semi-join
+    drops them and an anti-join keeps them.
     """
     if how not in ("left_semi", "left_anti"):
         raise ValueError("key_join supports left_semi and left_anti")
-    left_cols, right_cols = list(left_cols), list(right_cols)
-    rkeys = right.select(*[F.col(r).alias(f"__rk{i}") for i, r in enumerate(right_cols)])
-    rkeys = rkeys.where(_all_not_null(rkeys.columns))
-    if how == "left_semi":
-        left = left.where(_all_not_null(left_cols))
-    if salt:
-        hot_rows_found = hot_keys(left, left_cols, hot_rows, max_splits).collect()
-    else:
-        hot_rows_found = []
-    if not hot_rows_found and how == "left_semi":
-        cond = [left[c] == rkeys[f"__rk{i}"] for i, c in enumerate(left_cols)]
-        return left.join(rkeys.distinct(), cond, how)
-    if not hot_rows_found:
-        # NULL keys never match, so an anti-join keeps them without a shuffle.
-        cond = [left[c] == rkeys[f"__rk{i}"] for i, c in enumerate(left_cols)]
-        keyed = left.where(_all_not_null(left_cols))
-        return keyed.join(rkeys.distinct(), cond, how).unionByName(left.where(~_all_not_null(left_cols)))
-    spark = left.sparkSession
-    hot_schema = ", ".join(f"__hk{i} {left.schema[c].dataType.simpleString()}" for i, c in enumerate(left_cols))
-    hot = spark.createDataFrame([tuple(r) for r in hot_rows_found], f"{hot_schema}, {_SPLITS} int")
-    hot_b = F.broadcast(hot)
-    tag_cond = [left[c] == hot_b[f"__hk{i}"] for i, c in enumerate(left_cols)]
-    tagged = left.join(hot_b, tag_cond, "left")
-    any_null = ~_all_not_null(left_cols)
-    splits = F.when(any_null, F.lit(max_splits)).otherwise(F.coalesce(F.col(_SPLITS), F.lit(1)))
-    hashable = [F.col(f"`{f.name}`") for f in left.schema if not isinstance(f.dataType, T.MapType)]
-    row_hash = F.xxhash64(*hashable)
-    salted = tagged.withColumn(_SALT, F.pmod(row_hash, splits).cast("int")).drop(
-        _SPLITS, *[f"__hk{i}" for i in range(len(left_cols))]
-    )
-
-    # Parent keys: salt 0 for cold keys, every salt of a hot key for hot ones.
-    rk_cols = [f"__rk{i}" for i in range(len(right_cols))]
-    hot_r = F.broadcast(hot.toDF(*rk_cols, _SPLITS))
-    rtag = rkeys.distinct().join(hot_r, rk_cols, "left")
-    rsalted = rtag.select(
-        *rk_cols,
-        F.explode(F.sequence(F.lit(0), F.coalesce(F.col(_SPLITS), F.lit(1)) - 1)).alias(_SALT),
-    )
-    cond = [salted[c] == rsalted[f"__rk{i}"] for i, c in enumerate(left_cols)] + [salted[_SALT] == rsalted[_SALT]]
-    return salted.join(rsalted, cond, how).drop(_SALT)
+    keys = right.select(*[F.col(r).alias(f"__rk{i}") for i, r in enumerate(right_cols)])
+    matches = [left[c] == keys[f"__rk{i}"] for i, c in enumerate(left_cols)]
+    return left.join(keys, reduce(Column.__and__, matches), how)

@@ -102,7 +102,8 @@ def upsert_rows(
     key = list(key)
     aligned = align_columns(incoming, dest.schema)
     one = aligned if one_per_key else latest_versions(aligned, key, version_col)
-    kept = dest.join(one.select(*key).where(_not_null(key)), key, "left_anti")
+    kept = dest.join(one.select(*key).where(_not_null(key)), key, "left_anti").select(
+        *[F.col(f"`{c}`") for c in dest.columns])
     return kept.unionByName(one)
 
 
@@ -180,7 +181,8 @@ def delete_rows(source: DataFrame, rows: DataFrame) -> DataFrame:
 def delete_keys(source: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
     """``DELETE FROM source WHERE key IN (keys)``: the surviving rows."""
     key = list(key)
-    return source.join(keys.select(*key).where(_not_null(key)).distinct(), key, "left_anti")
+    return source.join(keys.select(*key).where(_not_null(key)).distinct(), key, "left_anti").select(
+        *[F.col(f"`{c}`") for c in source.columns])
 
 
 COPIES = "__copies"

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 
 from coldvault.functions.predicates import after_cutoff, before_cutoff, survives
 from coldvault.operators import reports
-from coldvault.operators.joins import DEFAULT_HOT_ROWS
 from coldvault.operators.selection import children_of, parent_keys_by_cutoff
 from coldvault.policy import TablePolicy
 
@@ -48,9 +47,9 @@ def doomed_parent_keys(parent: DataFrame, parent_policy: TablePolicy, cutoff, st
     return parent_keys_by_cutoff(parent, parent_policy, cutoff, _side(store_side))
 
 
-def purge_children(child: DataFrame, doomed_keys: DataFrame, child_policy: TablePolicy, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+def purge_children(child: DataFrame, doomed_keys: DataFrame, child_policy: TablePolicy) -> DataFrame:
     """Child rows that survive: those whose link matches no doomed parent key."""
-    return children_of(child, doomed_keys, child_policy, how="left_anti", hot_rows=hot_rows)
+    return children_of(child, doomed_keys, child_policy, how="left_anti")
 
 
 def preview_roots(df: DataFrame, time_col: str, cutoff, store_side: str = LIVE) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coldvault.functions.predicates import after_cutoff, all_of, before_cutoff, in_tenants, in_window
-from coldvault.operators.joins import DEFAULT_HOT_ROWS, key_join
+from coldvault.operators.joins import key_join
 from coldvault.policy import CHILD, EXCLUDED, ROOT, SNAPSHOT, ArchiveSpec, Catalog, TablePolicy
 
 
@@ -53,23 +53,22 @@ def children_of(
     parent_keys: DataFrame,
     policy: TablePolicy,
     how: str = "left_semi",
-    hot_rows: int = DEFAULT_HOT_ROWS,
 ) -> DataFrame:
     """Child rows whose link matches a parent key (``left_anti``: does not match).
 
     ``parent_keys`` holds the parent key columns named as in the parent table.
     """
-    return key_join(child, parent_keys, policy.child_cols, policy.parent_cols, how=how, hot_rows=hot_rows)
+    return key_join(child, parent_keys, policy.child_cols, policy.parent_cols, how=how)
 
 
-def children_in_window(child, parent, child_policy, parent_policy, start, end, hot_rows=DEFAULT_HOT_ROWS):
+def children_in_window(child, parent, child_policy, parent_policy, start, end):
     keys = selected_parent_keys(parent, parent_policy, start, end)
-    return children_of(child, keys, child_policy, hot_rows=hot_rows)
+    return children_of(child, keys, child_policy)
 
 
-def children_of_tenants(child, parent, child_policy, parent_policy, start, end, tenants, hot_rows=DEFAULT_HOT_ROWS):
+def children_of_tenants(child, parent, child_policy, parent_policy, start, end, tenants):
     keys = selected_parent_keys(parent, parent_policy, start, end, tenants)
-    return children_of(child, keys, child_policy, hot_rows=hot_rows)
+    return children_of(child, keys, child_policy)
 
 
 def parent_keys_by_cutoff(parent: DataFrame, policy: TablePolicy, cutoff, side: str) -> DataFrame:
@@ -83,9 +82,9 @@ def parent_keys_by_cutoff(parent: DataFrame, policy: TablePolicy, cutoff, side:
     return rows.select(*policy.key).distinct()
 
 
-def children_by_cutoff(child, parent, child_policy, parent_policy, cutoff, side, hot_rows=DEFAULT_HOT_ROWS):
+def children_by_cutoff(child, parent, child_policy, parent_policy, cutoff, side):
     keys = parent_keys_by_cutoff(parent, parent_policy, cutoff, side)
-    return children_of(child, keys, child_policy, hot_rows=hot_rows)
+    return children_of(child, keys, child_policy)
 
 
 def select_rows(
@@ -94,7 +93,6 @@ def select_rows(
     name: str,
     spec: ArchiveSpec,
     parent_keys: Mapping[str, DataFrame] | None = None,
-    hot_rows: int = DEFAULT_HOT_ROWS,
 ) -> DataFrame:
     """The rows of table ``name`` that an archive run with ``spec`` selects.
 
@@ -111,13 +109,9 @@ def select_rows(
             keys = parent_keys[policy.parent]
         else:
             keys = selected_parent_keys(tables[policy.parent], parent_policy, spec.start, spec.end, spec.tenants)
-        return children_of(df, keys, policy, hot_rows=hot_rows)
+        return children_of(df, keys, policy)
     if policy.kind == SNAPSHOT:
         return df
     if policy.kind == EXCLUDED:
         return df.limit(0)
     raise ValueError(policy.kind)
-
-
-def key_count_column(policy: TablePolicy) -> F.Column:
-    return F.count(F.lit(1))

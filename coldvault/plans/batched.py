@@ -41,7 +41,7 @@ class BatchedMove:
         spec: ArchiveSpec,
         work_dir: str,
         ledger: RunLedger | None = None,
-        partitions: int = 8,
+        partitions: int | None = None,
     ):
         if len(policy.key) != 1:
             raise ValueError("a batched move needs a single-column key")
@@ -49,7 +49,7 @@ class BatchedMove:
         self.live, self.archive, self.policy, self.spec = live, archive, policy, spec.validate()
         self.work_dir = work_dir.rstrip("/")
         self.ledger = ledger or RunLedger(self.spark, f"{self.work_dir}/ledger")
-        self.partitions = partitions
+        self.partitions = partitions or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         self.width = policy.bucket_width or None
 
     def _view(self, store: TableStore, table: str, touched: list[str] | None) -> DataFrame:

@@ -3,9 +3,9 @@
 A purge plans every child table against the *unpurged* parent: the doomed
 parent keys are computed once from the parent's current version and written
 to the run folder, so rewriting the parent cannot change what the children
-lose.  Child tables are rewritten before their parent.  Each table's
-``rows_before`` and ``rows_after`` are counted by the rewrite job itself
-(``Observation``), so a purge reads each table once.
+lose.  Child tables are rewritten before their parent.  ``rows_before`` comes
+from file footers and ``rows_after`` from the rewrite job itself, so a purge
+reads each table once.
 
 Keyed tables keep the id-bucket layout of their policy.  When the current
 version is already bucketed, a purge first finds the buckets holding doomed
@@ -19,13 +19,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from coldvault.operators import retention
 from coldvault.operators.selection import children_of
 from coldvault.policy import Catalog, TablePolicy
-from coldvault.sources.store import TableStore, bucket_labels, observed_rows
+from coldvault.sources.store import TableStore, bucket_labels
 
 
 def _width(policy: TablePolicy) -> int | None:
@@ -48,14 +47,14 @@ def _counted_rewrite(
             return before, before
         after, _ = target.write_buckets(name, purge(source.read_buckets(name, touched)), key, width, touched)
         return before, after
-    counted = Observation()
-    observed = source.read(name).observe(counted, F.count(F.lit(1)).alias("rows"))
+    rows = source.read(name)
+    before = rows.count()  # from the files' footers
     width = _width(policy)
     if width is None:
-        after = target.write(name, purge(observed))
+        after = target.write(name, purge(rows))
     else:
-        after, _ = target.write_buckets(name, purge(observed), policy.key[0], width, None)
-    return observed_rows(counted), after
+        after, _ = target.write_buckets(name, purge(rows), policy.key[0], width, None)
+    return before, after
 
 
 def purge_store(

@@ -1,21 +1,14 @@
-"""Shared fixtures: one local Spark session, the test tables and DuckDB views."""
+"""Shared fixtures: one local Spark session and the folders of the test tables."""
 
 from __future__ import annotations
 
-import glob
 import os
 import tempfile
 
 import pytest
 
 from coldvault.session import build_session
-
-
-def data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        raise RuntimeError("TEST_DATA_DIR must name the folder holding sf0.001, sf0.01 and sf0.1")
-    return root
+from tables import data_root
 
 
 @pytest.fixture(scope="session")
@@ -44,13 +37,3 @@ def sf_mid() -> str:
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
     return os.path.join(data_root(), "odd")
-
-
-def duck(folder: str):
-    import duckdb
-
-    con = duckdb.connect()
-    for path in glob.glob(os.path.join(folder, "*.parquet")):
-        name = os.path.basename(path)[: -len(".parquet")]
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con

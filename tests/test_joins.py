@@ -1,4 +1,4 @@
-"""The hot-key-salted semi and anti joins agree with a brute-force answer."""
+"""The semi and anti joins agree with a brute-force answer."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from coldvault.operators.joins import hot_keys, key_join
+from coldvault.operators.joins import key_join
 
 
 def _rows(seed: int):
@@ -20,13 +20,12 @@ def _rows(seed: int):
 
 
 @pytest.mark.parametrize("how", ["left_semi", "left_anti"])
-@pytest.mark.parametrize("hot_rows", [50, 10_000])
-def test_key_join_matches_brute_force(spark, how, hot_rows):
+def test_key_join_matches_brute_force(spark, how):
     rows = _rows(3)
     left = spark.createDataFrame(rows, "id bigint, order_id bigint, v string")
     parents = list(range(1, 40, 2)) + [7, 7]
     right = spark.createDataFrame([(p,) for p in parents] + [(None,)], "id bigint")
-    got = sorted(r["id"] for r in key_join(left, right, ["order_id"], ["id"], how=how, hot_rows=hot_rows).collect())
+    got = sorted(r["id"] for r in key_join(left, right, ["order_id"], ["id"], how=how).collect())
     wanted = set(parents)
     if how == "left_semi":
         expect = sorted(i for i, k, _ in rows if k is not None and k in wanted)
@@ -35,18 +34,14 @@ def test_key_join_matches_brute_force(spark, how, hot_rows):
     assert got == expect
 
 
-def test_hot_keys_are_bounded_by_rows_over_threshold(spark):
-    rows = _rows(5)
-    left = spark.createDataFrame(rows, "id bigint, order_id bigint, v string")
-    hot = hot_keys(left, ["order_id"], 100).collect()
-    assert len(hot) <= len(rows) // 100
-    assert [r["order_id"] for r in hot] == [7]
-    assert hot[0]["__splits"] >= 2
-
-
-def test_salted_join_keeps_identical_rows(spark):
+def test_join_keeps_identical_rows(spark):
     rows = [(1, 7, "x")] * 30 + [(2, 8, "y")]
     left = spark.createDataFrame(rows, "id bigint, order_id bigint, v string")
     right = spark.createDataFrame([(7,)], "id bigint")
-    assert key_join(left, right, ["order_id"], ["id"], hot_rows=5).count() == 30
-    assert key_join(left, right, ["order_id"], ["id"], how="left_anti", hot_rows=5).count() == 1
+    assert key_join(left, right, ["order_id"], ["id"]).count() == 30
+    assert key_join(left, right, ["order_id"], ["id"], how="left_anti").count() == 1
+
+
+def test_no_job_runs_while_the_join_is_built(spark):
+    left = spark.createDataFrame([(1, 7)], "id bigint, order_id bigint").selectExpr("id", "raise_error('read')", "order_id")
+    key_join(left, spark.createDataFrame([(7,)], "id bigint"), ["order_id"], ["id"])

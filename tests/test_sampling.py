@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import os
 
-from conftest import data_root
+from tables import data_root
 from pyspark.sql import functions as F
 
 from coldvault.jobs import audit
