@@ -12,16 +12,16 @@ def components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component``, its smallest reachable node, for every node of ``edges`` (``a``, ``b``).
 
     Every node joins the first of its neighbours, and the graph of the joined
-    nodes is treated the same way until no edge is left.  The first round goes
-    by id, which finishes stars around their smallest node at once; later
-    rounds go by a new random order each, so that long chains shrink by a
-    constant share.  Every round is written and never computed again.
+    nodes is treated the same way until no edge is left.  Most rounds go by id,
+    which finishes stars around their smallest node at once; every second
+    round from the third on goes by a new random order, so that long chains
+    shrink by a constant share.  Every round is written and never computed again.
     """
     edges = staged(edges.where("a <> b").distinct(), "edges")
     labels = None
     turn = 0
     while labels is None or not edges.isEmpty():
-        order = F.struct(F.xxhash64(F.lit(turn), "b") if turn else F.lit(0).cast("long"), F.col("b"))
+        order = F.struct(F.xxhash64(F.lit(turn), "b") if turn and turn % 2 == 0 else F.lit(0).cast("long"), F.col("b"))
         around = edges.union(edges.select("b", "a")).union(edges.select("a", "a")).union(edges.select("b", "b")).toDF("a", "b")
         joined = staged(around.groupBy(F.col("a").alias("node")).agg(F.min(order)["b"].alias("head")), "joined")
         heads = joined.select(F.col("node").alias("n2"), F.col("head").alias("h2"))

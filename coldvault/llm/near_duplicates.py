@@ -112,7 +112,11 @@ def _candidate_edges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _join_region(ids: np.ndarray, pivot: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int]]:
-    """Edges that connect the documents of a region as all links between a pivot and any document do."""
+    """Edges that connect the documents of a region as all links between a pivot and any document do.
+
+    Every edge starts at the smallest id of its component, so that components
+    of the whole graph are found in few rounds.
+    """
     parent = list(range(len(ids)))
 
     def root(i: int) -> int:
@@ -133,7 +137,6 @@ def _join_region(ids: np.ndarray, pivot: np.ndarray, sets: list[np.ndarray]) ->
     owner = owner[order]
     known, first = np.unique(held[order], return_index=True)
     count = np.diff(np.append(first, len(held)))
-    edges = []
     for i, shingles in enumerate(sets):
         place = np.searchsorted(known, shingles)
         place[place == len(known)] = 0
@@ -142,10 +145,11 @@ def _join_region(ids: np.ndarray, pivot: np.ndarray, sets: list[np.ndarray]) ->
         entries = np.repeat(first[place] - np.cumsum(n) + n, n) + np.arange(n.sum())
         common = np.bincount(owner[entries], minlength=len(pivots))
         for p in pivots[100 * common >= SIMILARITY * (size[i] + size[pivots] - common)].tolist():
-            if root(i) != root(p):
-                edges.append((int(ids[i]), int(ids[p])))
-                parent[root(i)] = root(p)
-    return edges
+            parent[root(i)] = root(p)
+    heads: dict[int, int] = {}
+    for i, end in enumerate(ids.tolist()):
+        heads[root(i)] = min(heads.get(root(i), end), end)
+    return [(heads[root(i)], end) for i, end in enumerate(ids.tolist()) if heads[root(i)] != end]
 
 
 def _exact_edges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -158,7 +162,7 @@ def _exact_edges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _links(docs: DataFrame, members: DataFrame) -> DataFrame:
-    """Edges that connect all linked documents of each region; ``members`` has ``doc_id`` and ``cluster``."""
+    """``node`` and ``component`` of every linked document; ``members`` has ``doc_id`` and ``cluster``, its region."""
     by_hash = Window.partitionBy("cluster").orderBy(F.xxhash64("doc_id"), "doc_id")
     # Merged at every size: the ids grow with the corpus and could not stay a broadcast.
     texts = staged(docs.select("doc_id", "text").join(members.hint("merge"), "doc_id"), "near-texts")
@@ -178,9 +182,9 @@ def _links(docs: DataFrame, members: DataFrame) -> DataFrame:
         found = edges if found is None else found.union(edges)
         # Only regions with documents that were no pivots yet can hide links.
         open_members = members.join(sizes.where(F.col("n") > width), "cluster").drop("n").join(tried, ["doc_id", "cluster"], "left_anti")
-        if open_members.isEmpty():
-            return found
         tied = components(found)
+        if open_members.isEmpty():
+            return tied
         placed = open_members.join(tied, open_members["doc_id"] == tied["node"], "left").select(
             "doc_id", "cluster", F.coalesce("component", "doc_id").alias("component"))
         counts = placed.groupBy("cluster", "component").agg(F.count(F.lit(1)).alias("c"))
@@ -189,7 +193,7 @@ def _links(docs: DataFrame, members: DataFrame) -> DataFrame:
         apart = placed.join(main, "cluster").where("component <> main").withColumn("r", F.row_number().over(by_hash))
         pivots = staged(apart.where(F.col("r") <= width).select("doc_id", "cluster"), "near-pivots")
         if pivots.isEmpty():
-            return found
+            return tied
         tried = tried.union(pivots)
         still = pivots.select("cluster").distinct()
         texts, sizes, members = texts.join(still, "cluster"), sizes.join(still, "cluster"), members.join(still, "cluster")
@@ -212,7 +216,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         F.explode("regions").alias("region"), F.col("first_id").alias("doc_id"), *[F.col("sketch")[k].alias(f"s{k}") for k in range(4)])
     candidates = dealt(placed, "region").sortWithinPartitions("region", "doc_id").mapInPandas(_candidate_edges, "a long, b long")
     clusters = staged(components(candidates).select(F.col("node").alias("doc_id"), F.col("component").alias("cluster")), "near-clusters")
-    tied = components(_links(docs, clusters))
+    tied = _links(docs, clusters)
     known = unique.select("d1", "d2", "first_id").join(tied, F.col("first_id") == F.col("node"), "left").select(
         "d1", "d2", F.coalesce("component", "first_id").alias("component_id"))
     empty = signed.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
