@@ -22,6 +22,18 @@ def comparable(column: Column, data_type: T.DataType) -> Column:
     return column
 
 
+def with_entries(df: DataFrame) -> DataFrame:
+    """``df`` with map columns as sorted entries, which Spark can group, join and compare."""
+    return df.select(*[comparable(F.col(f"`{f.name}`"), f.dataType).alias(f.name) for f in df.schema])
+
+
+def with_maps(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """``df`` with the columns that are maps in ``schema`` turned back from entries."""
+    maps = {f.name for f in schema if isinstance(f.dataType, T.MapType)}
+    return df.select(*[
+        F.map_from_entries(F.col(f"`{c}`")).alias(c) if c in maps else F.col(f"`{c}`") for c in df.columns])
+
+
 def shared_columns(left: DataFrame, right: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
     """Columns present in both frames, in the left frame's order."""
     right_names = set(right.columns)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from coldvault.functions.rows import comparable
+from coldvault.functions.rows import null_safe_equal, with_entries, with_maps
 
 
 class SchemaMismatch(ValueError):
@@ -159,23 +159,14 @@ def append_keyless(dest: DataFrame, incoming: DataFrame, match_cols: Sequence[st
     if match_cols:
         wanted = aligned.select(*match_cols).where(_not_null(match_cols)).distinct()
         dest = dest.join(wanted, list(match_cols), "left_semi").unionByName(dest.where(~_not_null(match_cols)))
-    has_map = any(isinstance(f.dataType, T.MapType) for f in dest.schema)
-    if not has_map:
-        return multiset_minus(aligned, dest)
-    names = dest.columns
-    cmp_in = aligned.select(*[comparable(F.col(c), dest.schema[c].dataType).alias(c) for c in names])
-    cmp_dest = dest.select(*[comparable(F.col(c), dest.schema[c].dataType).alias(c) for c in names])
-    extra = multiset_minus(cmp_in, cmp_dest)
-    restored = [F.map_from_entries(F.col(c)).alias(c) if isinstance(dest.schema[c].dataType, T.MapType) else F.col(c) for c in names]
-    return extra.select(*restored)
+    return with_maps(multiset_minus(with_entries(aligned), with_entries(dest)), dest.schema)
 
 
 def delete_rows(source: DataFrame, rows: DataFrame) -> DataFrame:
     """Remove every source row equal, in all columns (NULL equal to NULL), to
     one of ``rows``: the delete for rows a key cannot identify."""
-    s, r = source.alias("s"), rows.distinct().alias("r")
-    cond = [F.col(f"s.`{c}`").eqNullSafe(F.col(f"r.`{c}`")) for c in source.columns]
-    return s.join(r, cond, "left_anti")
+    same = null_safe_equal("s", "r", source.columns, source.schema)
+    return source.alias("s").join(rows.alias("r"), same, "left_anti")
 
 
 def delete_keys(source: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -201,9 +192,8 @@ def reduce_to_keys(df: DataFrame, key: Sequence[str], version_col: str | None =
     aggregated ``groupBy``, so a key repeated many times never gathers in a
     single task, and no row list is ever collected.
     """
-    key = list(key)
-    if any(isinstance(f.dataType, T.MapType) for f in df.schema):
-        raise TypeError("reduce_to_keys needs comparable columns; compare map columns as sorted entries")
+    key, schema = list(key), df.schema
+    df = with_entries(df)
     packed = F.struct(*[F.col(f"`{c}`") for c in df.columns])
     keyed = df.where(_not_null(key))
     if version_col is not None:
@@ -217,4 +207,4 @@ def reduce_to_keys(df: DataFrame, key: Sequence[str], version_col: str | None =
         ).withColumn(CLASH, ~F.col("__row").eqNullSafe(F.col("__max")))
     one = agg.select("__row.*", COPIES, CLASH)
     loose = df.where(~_not_null(key)).select("*", F.lit(1).cast("bigint").alias(COPIES), F.lit(False).alias(CLASH))
-    return one.unionByName(loose)
+    return with_maps(one.unionByName(loose), schema)
