@@ -146,11 +146,9 @@ def _count_entries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = (Counter(), Counter())
         for text, label in zip(batch["text"], batch["label"]):
             counts[label].update(_entries(fold(text)))
-        toxic = counts[1]
+        clean, toxic = counts
         yield pd.DataFrame(
-            [(e, toxic[e], counts[0][e]) for e in toxic.keys() | {e for e, n in counts[0].items() if n > 1}],
-            columns=["entry", "toxic", "clean"],
-        )
+            [(e, toxic[e], clean[e]) for e in toxic.keys() | clean.keys()], columns=["entry", "toxic", "clean"])
 
 
 def _log_odds(toxic: float, clean: float, n_toxic: int, n_clean: int) -> float:
