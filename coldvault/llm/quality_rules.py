@@ -110,10 +110,11 @@ def _rates() -> dict[str, Column]:
     }
 
 
-def thresholds(measured: DataFrame, min_documents: int = 200, reach: float = 4.0) -> DataFrame:
-    """Upper cutoffs per ``lang`` and ``source``: the third quartile plus ``reach`` times the quartile distance and slack.
+def thresholds(measured: DataFrame, min_documents: int = 200, reach: float = 9.0) -> DataFrame:
+    """Upper cutoffs per ``lang`` and ``source``: the median plus ``reach`` times its distance from the first quartile, and slack.
 
-    Half of a group would have to be junk before its cutoffs gave way.
+    Junk lies above the usual range, so half of a group would have to be junk
+    before either quantile was a junk value and the cutoffs gave way.
     """
     def sketch(merge: bool) -> list[Column]:
         if merge:
@@ -128,8 +129,8 @@ def thresholds(measured: DataFrame, min_documents: int = 200, reach: float = 4.0
 
     def cutoff(rate: str) -> Column:
         chosen = F.when(F.col("n") >= min_documents, F.col(rate)).otherwise(F.col(f"_{rate}"))
-        low, high = (F.call_function("kll_sketch_get_quantile_double", chosen, F.lit(q)) for q in (0.25, 0.75))
-        return (high + reach * (high - low) + SLACK[rate]).alias(f"max_{rate}")
+        low, middle = (F.call_function("kll_sketch_get_quantile_double", chosen, F.lit(q)) for q in (0.25, 0.5))
+        return (middle + reach * (middle - low) + SLACK[rate]).alias(f"max_{rate}")
 
     return groups.join(languages, F.col("lang").eqNullSafe(F.col("_lang")), "left").select(
         F.col("lang").alias("_lang"), F.col("source").alias("_source"), *[cutoff(r) for r in SLACK])
