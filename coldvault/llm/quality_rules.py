@@ -2,10 +2,11 @@
 
 Every document gets a few text statistics.  Mergeable quantile sketches of
 them, one per language and source, give the range that is usual there, and a
-document far outside the usual range of its own group fails.  Groups with few
-documents merge their sketch with that of their whole language, so a cutoff
-never rests on a handful of texts.  Two rules are the same everywhere: texts
-of a few words and texts that mostly repeat themselves fail.
+document far outside the usual range of its own group fails.  The fewer
+documents a group has, the more its cutoffs lean on those of its whole
+language, so a cutoff never rests on a handful of texts.  Two rules are the
+same everywhere: texts of a few words and texts that mostly repeat themselves
+fail.
 """
 
 from __future__ import annotations
@@ -110,11 +111,13 @@ def _rates() -> dict[str, Column]:
     }
 
 
-def thresholds(measured: DataFrame, min_documents: int = 200, reach: float = 9.0) -> DataFrame:
+def thresholds(measured: DataFrame, few: float = 20.0, reach: float = 9.0) -> DataFrame:
     """Upper cutoffs per ``lang`` and ``source``: the median plus ``reach`` times its distance from the first quartile, and slack.
 
     Junk lies above the usual range, so half of a group would have to be junk
-    before either quantile was a junk value and the cutoffs gave way.
+    before either quantile was a junk value and the cutoffs gave way.  A group's
+    own cutoff and that of its language are averaged; the own one weighs
+    ``1 - exp(-n / few)`` for ``n`` documents, which is nearly all from a hundred on.
     """
     def sketch(merge: bool) -> list[Column]:
         if merge:
@@ -127,10 +130,13 @@ def thresholds(measured: DataFrame, min_documents: int = 200, reach: float = 9.0
     languages = groups.groupBy("lang").agg(*sketch(merge=True)).select(
         F.col("lang").alias("_lang"), *[F.col(r).alias(f"_{r}") for r in SLACK])
 
+    def usual(sketch: str) -> Column:
+        low, middle = (F.call_function("kll_sketch_get_quantile_double", F.col(sketch), F.lit(q)) for q in (0.25, 0.5))
+        return middle + reach * (middle - low)
+
     def cutoff(rate: str) -> Column:
-        chosen = F.when(F.col("n") >= min_documents, F.col(rate)).otherwise(F.col(f"_{rate}"))
-        low, middle = (F.call_function("kll_sketch_get_quantile_double", chosen, F.lit(q)) for q in (0.25, 0.5))
-        return (middle + reach * (middle - low) + SLACK[rate]).alias(f"max_{rate}")
+        others = F.exp(-F.col("n") / few)
+        return ((1 - others) * usual(rate) + others * usual(f"_{rate}") + SLACK[rate]).alias(f"max_{rate}")
 
     return groups.join(languages, F.col("lang").eqNullSafe(F.col("_lang")), "left").select(
         F.col("lang").alias("_lang"), F.col("source").alias("_source"), *[cutoff(r) for r in SLACK])
