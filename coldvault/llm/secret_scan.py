@@ -37,11 +37,12 @@ FORMATS = {
     "private-key": r"-----BEGIN [A-Z ]*PRIVATE KEY-----[^-]*(?:-----END [A-Z ]*PRIVATE KEY-----)?",
 }
 _NAMES = r"(?i:password|passwd|pwd|passphrase|secret|token|api[_-]?key|access[_-]?key|auth[_-]?key|private[_-]?key|credentials?)"
-# Candidates begin where a word does, which spares the patterns most positions.
-_CANDIDATES = re.compile(
+# A name may end a longer one, as in dbPassword, and settings may be aligned with any run of blanks.
+_ASSIGNED = re.compile(rf"{_NAMES}[\"']?\s*+[:=]\s*+[\"']?(?P<value>[^\s\"',;]{{6,}})")
+# Other candidates begin where a word does, which spares the patterns most positions.
+_UNNAMED = re.compile(
     r"(?<![A-Za-z0-9])(?:"
     + "|".join(f"(?P<k{i}>{p})" for i, p in enumerate(FORMATS.values()))
-    + rf"|(?P<name>{_NAMES})[\"']?\s{{0,3}}[:=]\s{{0,3}}[\"']?(?P<value>[^\s\"',;]{{6,}})"
     + r"|(?<![A-Za-z0-9+/_=-])(?P<long>(?=[A-Za-z+/_=-]{0,40}[0-9])[A-Za-z0-9+/_=-]{20,})"
     + ")"
 )
@@ -83,12 +84,22 @@ def candidates(text: str) -> Iterator[tuple[str, int, int]]:
     """Kind, start and end of every candidate in a text."""
     if not _worth_a_look(text):
         return
-    for match in _CANDIDATES.finditer(text):
-        group = match.lastgroup
-        if group in ("value", "long"):
-            yield ("assigned" if group == "value" else "mixed"), *match.span(group)
+    at, named, other = 0, _ASSIGNED.search(text), _UNNAMED.search(text)
+    while named or other:
+        # The first match counts, but a long string gives way to an assignment within it.
+        if named and (
+            not other or named.start() <= other.start()
+            or other.lastgroup == "long" and named.start("value") < other.end()
+        ):
+            yield "assigned", *named.span("value")
+            at = named.end()
         else:
-            yield KINDS[int(group[1:])], *match.span()
+            yield "mixed" if other.lastgroup == "long" else KINDS[int(other.lastgroup[1:])], *other.span()
+            at = other.end()
+        if named and named.start() < at:
+            named = _ASSIGNED.search(text, at)
+        if other and other.start() < at:
+            other = _UNNAMED.search(text, at)
 
 
 def features(text: str, kind: str, start: int, end: int) -> list[float]:
