@@ -96,11 +96,12 @@ OPENINGS = (
 )
 
 _VERSION = r"(?:,? ?(?:v|version|v\.)? ?\d+(?:\.\d+)*)?"
+# Every match of a rule holds one of these.  None spans two words, as a line may break between them.
 KEYWORDS = (
-    b"licen", b"spdx", b"gpl", b"gfdl", b"cddl", b"eupl", b"odbl", b"wtfpl", b"cc0", b"0bsd", b"cc by", b"cc-by", b"ms-pl",
-    b"creative commons", b"creativecommons", b"apache-", b"apache1", b"apache2", b"bsd", b"mozilla.org", b"mariadb.com/bsl",
-    b"sil.org/ofl", b"eclipse.org", b"public domain", b"rights reserved", b"hereby granted",
-    b"redistribution and use", b"permission to use",
+    b"licen", b"spdx", b"gpl", b"gfdl", b"cddl", b"eupl", b"odbl", b"wtfpl", b"cc0", b"0bsd", b"ms-pl",
+    b"cc-", b"cc ", b"cc\t", b"cc\n", b"cc\v", b"cc\f", b"cc\r",
+    b"commons", b"apache-", b"apache1", b"apache2", b"bsd", b"mozilla.org", b"mariadb.com/bsl",
+    b"sil.org/ofl", b"eclipse.org", b"domain", b"reserved", b"permission", b"redistribution",
 )
 # A rule's match lies within so many bytes of a keyword.
 REACH = 240
