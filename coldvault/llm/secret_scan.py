@@ -86,11 +86,13 @@ def candidates(text: str) -> Iterator[tuple[str, int, int]]:
         return
     at, named, other = 0, _ASSIGNED.search(text), _UNNAMED.search(text)
     while named or other:
-        # The first match counts, but a long string gives way to an assignment within it.
+        # The first match counts, but a long string ends where an assignment within it begins.
         if named and (
             not other or named.start() <= other.start()
             or other.lastgroup == "long" and named.start("value") < other.end()
         ):
+            if other and (head := _UNNAMED.fullmatch(text, other.start(), max(other.start(), named.start()))):
+                yield "mixed", *head.span()
             yield "assigned", *named.span("value")
             at = named.end()
         else:
