@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldvault.jobs.common import (
@@ -29,7 +29,7 @@ from coldvault.operators import audit, merge, selection
 from coldvault.plans.archive import ArchiveRun, report_frame
 from coldvault.plans.ledger import RunLedger
 from coldvault.policy import ArchiveSpec
-from coldvault.sources.store import TableStore, observed_rows
+from coldvault.sources.store import TableStore
 
 log = logging.getLogger(__name__)
 
@@ -148,7 +148,7 @@ def append_keyless_metas(spark: SparkSession, base_dir: str) -> DataFrame:
     folder_schema = live.schema("order_metas")
     for _ in range(2):
         dest = archive.read_or_empty("order_metas", folder_schema)
-        archive.write("order_metas", dest.unionByName(merge.append_keyless(dest, incoming, match_cols=["order_id"])))
+        archive.append("order_metas", merge.append_keyless(dest, incoming, match_cols=["order_id"]))
     return archive.read("order_metas")
 
 
@@ -168,9 +168,8 @@ def delete_moved_items(spark: SparkSession, base_dir: str) -> DataFrame:
     selected = selection.children_of(items, keys, CATALOG.policy("order_items"))
     removable = selected.select("id").join(archive.read("archived_order_items").select("id"), "id", "left_semi")
     out = live_store(spark, base_dir, root=f"{run_folder(spark, 'delete-moved-items')}/live")
-    before = Observation()
-    kept = out.write("order_items", merge.delete_keys(items.observe(before, F.count(F.lit(1)).alias("rows")), removable, ["id"]))
-    log.info("order_items: %d rows removed, %d kept", observed_rows(before) - kept, kept)
+    kept = out.write("order_items", merge.delete_keys(items, removable, ["id"]))
+    log.info("order_items: %d rows removed, %d kept", items.count() - kept, kept)
     return out.read("order_items")
 
 

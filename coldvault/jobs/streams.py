@@ -4,8 +4,7 @@ Each job reads a landing folder of Parquet files as a stream (bounded
 micro-batches, checkpointed), applies the archive selection to every
 micro-batch and upserts it into an archive table through ``UpsertSink``.
 Calling a job again with the same ``work_dir`` restarts the query from its
-checkpoint and takes up only files that landed since; ``finish`` then folds
-the deltas into the final table.
+checkpoint and takes up only files that landed since.
 """
 
 from __future__ import annotations
@@ -36,7 +35,6 @@ def orders_sink(spark: SparkSession, base_dir: str, work_dir: str) -> UpsertSink
     return UpsertSink(
         _archive(spark, base_dir, work_dir), "archived_orders", ["id"], schema,
         select=lambda df: selection.select_root(df, policy, WINDOW_START, WINDOW_END, TENANTS),
-        bucket_width=policy.bucket_width,
     )
 
 
@@ -55,7 +53,6 @@ def order_logs_sink(spark: SparkSession, base_dir: str, work_dir: str) -> Upsert
     return UpsertSink(
         store, "order_logs", ["id"], live.schema("order_logs"),
         select=lambda df: selection.children_of(df, keys, policy),
-        bucket_width=policy.bucket_width,
     )
 
 
@@ -89,23 +86,9 @@ def run_upsert_stream(spark: SparkSession, sink: UpsertSink, source: str, work_d
     )
 
 
-def finish(sink: UpsertSink) -> DataFrame:
-    """Fold the stream's deltas into the archive table and return it."""
-    sink.compact()
-    return sink.store.read(sink.table)
-
-
 def ledger_sink(spark: SparkSession, work_dir: str, event_schema: T.StructType) -> LedgerStateSink:
     return LedgerStateSink(TableStore(spark, root=f"{work_dir}/state", label="ledger state"), event_schema)
 
 
 def run_ledger_stream(spark: SparkSession, sink: LedgerStateSink, source: str, work_dir: str) -> int:
     return drain_file_stream(spark, source, sink.event_schema, sink.write_batch, f"{work_dir}/checkpoint", MAX_FILES_PER_TRIGGER)
-
-
-def ledger_state(spark: SparkSession, sink: LedgerStateSink) -> DataFrame:
-    if sink.store.has("ledger_state"):
-        return sink.store.read("ledger_state")
-    from coldvault.operators.ledger import current_state
-
-    return current_state(spark.createDataFrame([], sink.event_schema))

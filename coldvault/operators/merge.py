@@ -24,6 +24,10 @@ from pyspark.sql import types as T
 from coldvault.functions.rows import null_safe_equal, with_entries, with_maps
 
 
+COPIES = "__copies"
+CLASH = "__clash"
+
+
 class SchemaMismatch(ValueError):
     pass
 
@@ -107,6 +111,14 @@ def upsert_rows(
     return kept.unionByName(one)
 
 
+def absent_rows(dest: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The incoming rows, one per key, whose key ``dest`` lacks: appending them
+    changes and repeats no row that is already there.  NULL keys are left out."""
+    key = list(key)
+    one = align_columns(incoming, dest.schema).where(_not_null(key)).dropDuplicates(key)
+    return one.join(dest.select(*key), key, "left_anti").select(*[F.col(f"`{c}`") for c in dest.columns])
+
+
 # Copies of one row that a single task emits at most; rows needing more are
 # cut into chunks of this size and the chunks spread over tasks.
 REPLICATE_CHUNK = 100_000
@@ -133,33 +145,61 @@ def replicate(counted: DataFrame, n_col: str, chunk: int = REPLICATE_CHUNK) -> D
     return small.unionByName(large).drop(copy)
 
 
+def _counted_pairs(wanted: DataFrame, dest: DataFrame, match_cols: Sequence[str]) -> DataFrame:
+    """Every distinct row of ``wanted`` and ``dest`` (NULL equal to NULL) with
+    ``__wanted`` and ``__held``, how often each side has it.
+
+    ``wanted`` may carry ``__copies`` instead of repeated rows.  Both sides
+    meet in one partially aggregated ``groupBy`` over all columns.
+    ``match_cols`` first narrows ``dest`` to rows that share those columns with
+    ``wanted`` (for example ``order_id``), so only they are shuffled.
+    """
+    names = [c for c in wanted.columns if c != COPIES]
+    if match_cols:
+        keys = wanted.select(*match_cols).where(_not_null(match_cols)).distinct()
+        dest = dest.join(keys, list(match_cols), "left_semi").unionByName(dest.where(~_not_null(match_cols)))
+    copies = F.col(COPIES) if COPIES in wanted.columns else F.lit(1)
+    cols = [F.col(f"`{c}`") for c in names]
+    left = with_entries(wanted.select(*cols, copies.cast("bigint").alias(COPIES))).withColumnRenamed(COPIES, "__wanted")
+    right = with_entries(dest.select(*cols))
+    both = left.select("*", F.lit(0).cast("bigint").alias("__held")).unionByName(
+        right.select("*", F.lit(0).cast("bigint").alias("__wanted"), F.lit(1).cast("bigint").alias("__held")))
+    return both.groupBy(*cols).agg(F.sum("__wanted").alias("__wanted"), F.sum("__held").alias("__held"))
+
+
 def multiset_minus(left: DataFrame, right: DataFrame, chunk: int = REPLICATE_CHUNK) -> DataFrame:
     """``left EXCEPT ALL right`` (NULL equal to NULL) on columns of the same names.
 
-    A row is counted with +1 per left copy and -1 per right copy in one
-    partially aggregated ``groupBy`` over all columns, and kept as often as
-    its count is positive.  Unlike a plain ``exceptAll``, a row repeated a
-    huge number of times is re-expanded by many tasks (``replicate``).
+    Unlike a plain ``exceptAll``, a row repeated a huge number of times is
+    expanded again by many tasks (``replicate``).
     """
-    sign = "__sign"
-    both = left.select("*", F.lit(1).alias(sign)).unionByName(right.select(*left.columns, F.lit(-1).alias(sign)))
-    counted = both.groupBy(*[F.col(f"`{c}`") for c in left.columns]).agg(F.sum(sign).alias("__n"))
-    return replicate(counted.where(F.col("__n") > 0), "__n", chunk)
+    beyond = _counted_pairs(left, right, ()).withColumn("__n", F.col("__wanted") - F.col("__held"))
+    return replicate(beyond.where(F.col("__n") > 0).drop("__wanted", "__held"), "__n", chunk)
 
 
 def append_keyless(dest: DataFrame, incoming: DataFrame, match_cols: Sequence[str] = ()) -> DataFrame:
     """Rows to append to a keyless table so that reruns add nothing.
 
     Returns the incoming rows beyond the destination's count of the same row
-    (a multiset difference, NULL equal to NULL).  ``match_cols`` narrows the
-    destination first to rows sharing those columns with the incoming rows
-    (for example ``order_id``), so an append never shuffles the whole archive.
+    (a multiset difference, NULL equal to NULL).  ``incoming`` may carry
+    ``__copies`` instead of repeated rows.
     """
-    aligned = align_columns(incoming, dest.schema)
-    if match_cols:
-        wanted = aligned.select(*match_cols).where(_not_null(match_cols)).distinct()
-        dest = dest.join(wanted, list(match_cols), "left_semi").unionByName(dest.where(~_not_null(match_cols)))
-    return with_maps(multiset_minus(with_entries(aligned), with_entries(dest)), dest.schema)
+    aligned = _aligned_with_copies(incoming, dest.schema)
+    beyond = _counted_pairs(aligned, dest, match_cols).withColumn("__n", F.col("__wanted") - F.col("__held"))
+    return with_maps(replicate(beyond.where(F.col("__n") > 0).drop("__wanted", "__held"), "__n"), dest.schema)
+
+
+def rows_held(wanted: DataFrame, dest: DataFrame, match_cols: Sequence[str] = ()) -> int:
+    """How many of the ``wanted`` rows ``dest`` holds, copies counted: of three
+    equal rows, one is held when ``dest`` stores the row once."""
+    pairs = _counted_pairs(_aligned_with_copies(wanted, dest.schema), dest, match_cols)
+    return int(pairs.agg(F.coalesce(F.sum(F.least("__wanted", "__held")), F.lit(0))).first()[0])
+
+
+def _aligned_with_copies(rows: DataFrame, schema: T.StructType) -> DataFrame:
+    if COPIES not in rows.columns:
+        return align_columns(rows, schema)
+    return align_columns(rows, T.StructType([*schema.fields, T.StructField(COPIES, T.LongType())]))
 
 
 def delete_rows(source: DataFrame, rows: DataFrame) -> DataFrame:
@@ -176,14 +216,10 @@ def delete_keys(source: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataF
         *[F.col(f"`{c}`") for c in source.columns])
 
 
-COPIES = "__copies"
-CLASH = "__clash"
-
-
 def reduce_to_keys(df: DataFrame, key: Sequence[str], version_col: str | None = None) -> DataFrame:
-    """One row per key (NULL keys kept as they are), with ``__copies``, the
-    number of rows that had the key, and ``__clash``, whether those rows
-    differ.
+    """One row per key, with ``__copies``, the number of rows that had the key,
+    and ``__clash``, whether those rows differ.  Rows that no key identifies
+    (a part is NULL, or the table has no key) are told apart by all columns.
 
     With ``version_col`` the greatest version wins and differing versions are
     expected, so ``__clash`` is false.  Otherwise the rows of a key must be
@@ -194,8 +230,13 @@ def reduce_to_keys(df: DataFrame, key: Sequence[str], version_col: str | None =
     """
     key, schema = list(key), df.schema
     df = with_entries(df)
+    whole = _not_null(key) if key else F.lit(False)
+    loose = df.where(~whole).groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias(COPIES))
+    loose = loose.withColumn(CLASH, F.lit(False))
+    if not key:
+        return with_maps(loose, schema)
     packed = F.struct(*[F.col(f"`{c}`") for c in df.columns])
-    keyed = df.where(_not_null(key))
+    keyed = df.where(whole)
     if version_col is not None:
         order = F.struct(F.col(version_col).isNotNull().alias("has"), F.col(version_col).alias("v"))
         agg = keyed.groupBy(*key).agg(
@@ -205,6 +246,4 @@ def reduce_to_keys(df: DataFrame, key: Sequence[str], version_col: str | None =
         agg = keyed.groupBy(*key).agg(
             F.min(packed).alias("__row"), F.max(packed).alias("__max"), F.count(F.lit(1)).alias(COPIES)
         ).withColumn(CLASH, ~F.col("__row").eqNullSafe(F.col("__max")))
-    one = agg.select("__row.*", COPIES, CLASH)
-    loose = df.where(~_not_null(key)).select("*", F.lit(1).cast("bigint").alias(COPIES), F.lit(False).alias(CLASH))
-    return with_maps(one.unionByName(loose), schema)
+    return with_maps(agg.select("__row.*", COPIES, CLASH).unionByName(loose), schema)

@@ -3,31 +3,28 @@
 Some sinks cap how much one transaction may take (a database merge, an
 operator's change window).  ``BatchedMove`` stages the selected keys once,
 numbers them in ascending key order with ``ranking.positions`` (no
-single-task window), and then moves them ``batch_size`` keys at a time: each
-round upserts the rows of its keys into the archive, commits, and only then
-removes every live row with those keys.  Each round is one ledger event; a
-restarted move skips the rounds the ledger shows completed and goes on with
-the next one, so the final stores equal those of a single move.
+single-task window), and then moves them ``batch_size`` keys at a time.  A round
+is one small transfer: its rows are staged, upserted into the archive, read back
+and only then removed from the live store.  Each round is one ledger event.
 
-When the policy sets a ``bucket_width`` the tables are written in id
-buckets: the first round lays a table out in buckets, and every later round
-reads and rewrites only the buckets its keys fall in.  Rounds take ascending
-key ranges, so each touches few buckets and the total cost stays near one
-pass over the moved rows.  Without buckets every round rewrites both tables;
-use ``ArchiveRun`` (one pass) then, unless the sink really needs bounded
-rounds.
+A restarted move skips the rounds in the ledger.  A round whose event was lost
+finds its staged rows and the record of what it removed, so it reports its true
+rows and changes nothing twice.
+
+Every round writes both tables anew.  Use ``ArchiveRun`` (one pass) unless the
+sink really needs bounded rounds.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coldvault.operators import merge, ranking
+from coldvault.operators import ranking, selection
+from coldvault.plans import transfer
 from coldvault.plans.ledger import ROUND, RunLedger
 from coldvault.policy import ArchiveSpec, TablePolicy
-from coldvault.sources import fs
-from coldvault.sources.store import TableStore, bucket_labels, observed_rows
+from coldvault.sources.store import TableStore
 
 ROUND_SCHEMA = "round int, first_id bigint, last_id bigint, rows bigint, moved_total bigint"
 
@@ -50,75 +47,55 @@ class BatchedMove:
         self.work_dir = work_dir.rstrip("/")
         self.ledger = ledger or RunLedger(self.spark, f"{self.work_dir}/ledger")
         self.partitions = partitions or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        self.width = policy.bucket_width or None
-
-    def _view(self, store: TableStore, table: str, touched: list[str] | None) -> DataFrame:
-        """The touched buckets of a bucketed table, the whole table otherwise
-        (an empty one, shaped like the live table, before the first write)."""
-        if not store.has(table):
-            return self.spark.createDataFrame([], self.live.schema(self.policy.name))
-        if touched is not None and store.manifest(table) is not None:
-            return store.read_buckets(table, touched)
-        return store.read(table)
-
-    def _commit(self, store: TableStore, table: str, rows: DataFrame, touched: list[str] | None) -> int:
-        """Write what ``_view`` read, changed; returns the rows written."""
-        if self.width is None:
-            return store.write(table, rows)
-        partial = touched if store.manifest(table) is not None else None
-        return store.write_buckets(table, rows, self.policy.key[0], self.width, partial)[1]
 
     def _staged_positions(self) -> DataFrame:
-        """Selected keys (one row each, live copies counted) with their position."""
+        """Distinct selected keys with their position in ascending order."""
         key = self.policy.key[0]
         path = f"{self.work_dir}/positions"
-        if not fs.exists(self.spark, f"{path}/_SUCCESS"):
-            from coldvault.operators.selection import select_root
-
-            selected = select_root(self.live.read(self.policy.name), self.policy, self.spec.start, self.spec.end, self.spec.tenants)
+        if not transfer.is_written(self.spark, path):
+            live = self.live.read(self.policy.name)
+            selected = selection.select_root(live, self.policy, self.spec.start, self.spec.end, self.spec.tenants)
+            keys = selected.select(key).where(F.col(key).isNotNull()).distinct()
             laid = f"{self.work_dir}/laid_out"
-            ranking.range_layout(selected.select(key).where(F.col(key).isNotNull()).distinct(), key, self.partitions).write.parquet(laid)
-            ranking.positions(self.spark.read.parquet(laid), key).write.parquet(path)
+            ranking.range_layout(keys, key, self.partitions).write.mode("overwrite").parquet(laid)
+            ranking.positions(self.spark.read.parquet(laid), key).write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
+    def _move_round(self, number: int, ids: DataFrame) -> int:
+        """Move the live rows with the keys ``ids``; returns how many left."""
+        folder = f"{self.work_dir}/rounds/{number:06d}"
+        if transfer.is_written(self.spark, f"{folder}/removed"):
+            staged = transfer.staged_before(self.spark, f"{folder}/staged", self.policy)
+        else:
+            rows = self.live.read(self.policy.name).join(ids, self.policy.key[0], "left_semi")
+            staged = transfer.stage(self.spark, f"{folder}/staged", rows, self.policy)
+            transfer.upsert(self.archive, self.policy.archive_table, staged, schema=self.live.schema(self.policy.name))
+        gone = transfer.remove(
+            self.live, self.policy.name, self.archive, self.policy.archive_table, staged, f"{folder}/removed")
+        if gone.still_there:
+            raise RuntimeError(f"round {number}: the archive lacks {gone.still_there} keys; their rows stay live")
+        for store in (self.live, self.archive):
+            store.discard_superseded()
+        return gone.removed
+
     def run(self) -> list[tuple]:
         key = self.policy.key[0]
-        size = self.spec.batch_size
         staged = self._staged_positions()
-        total = staged.count()
         done = self.ledger.completed_rounds(self.spec.run_id, self.policy.name)
         attempt = self.ledger.attempts(self.spec.run_id) + 1
         out, moved = [], 0
-        for number, lo, hi in ranking.batches(total, size):
+        for number, lo, hi in ranking.batches(staged.count(), self.spec.batch_size):
             if number in done:
-                e = done[number]
-                moved += e["deleted_rows"] or 0
-                out.append((number, e["first_key"], e["last_key"], e["deleted_rows"], moved))
-                continue
-            ids = staged.where(F.col("position").between(lo, hi)).select(key)
-            bounds = ids.agg(F.min(key), F.max(key)).first()
-            # At most batch_size keys, so at most batch_size bucket labels.
-            touched = bucket_labels(ids, key, self.width) if self.width else None
-            live_df = self._view(self.live, self.policy.name, touched)
-            rows = live_df.join(ids, key, "left_semi")
-            dest = self._view(self.archive, self.policy.archive_table, touched)
-            self._commit(
-                self.archive, self.policy.archive_table, merge.upsert_rows(dest, rows, [key], self.policy.version_col), touched
-            )
-            archived = self._view(self.archive, self.policy.archive_table, touched).select(key).join(ids, key, "left_semi")
-            before = Observation()
-            after = self._commit(
-                self.live,
-                self.policy.name,
-                merge.delete_keys(live_df.observe(before, F.count(F.lit(1)).alias("n")), archived, [key]),
-                touched,
-            )
-            removed = observed_rows(before, "n") - after
+                first, last, removed = (done[number][f] for f in ("first_key", "last_key", "deleted_rows"))
+            else:
+                ids = staged.where(F.col("position").between(lo, hi)).select(key)
+                first, last = ids.agg(F.min(key), F.max(key)).first()
+                removed = self._move_round(number, ids)
+                self.ledger.append(dict(
+                    run_id=self.spec.run_id, attempt=attempt, table_name=self.policy.name, phase=ROUND,
+                    status="completed", round=number, first_key=int(first), last_key=int(last),
+                    target_total_rows=hi - lo + 1, converted_rows=hi - lo + 1, deleted_rows=removed,
+                ))
             moved += removed
-            self.ledger.append(dict(
-                run_id=self.spec.run_id, attempt=attempt, table_name=self.policy.name, phase=ROUND,
-                status="completed", round=number, first_key=int(bounds[0]), last_key=int(bounds[1]),
-                target_total_rows=hi - lo + 1, converted_rows=hi - lo + 1, deleted_rows=removed,
-            ))
-            out.append((number, int(bounds[0]), int(bounds[1]), removed, moved))
+            out.append((number, int(first), int(last), removed, moved))
         return out

@@ -6,12 +6,6 @@ to the run folder, so rewriting the parent cannot change what the children
 lose.  Child tables are rewritten before their parent.  ``rows_before`` comes
 from file footers and ``rows_after`` from the rewrite job itself, so a purge
 reads each table once.
-
-Keyed tables keep the id-bucket layout of their policy.  When the current
-version is already bucketed, a purge first finds the buckets holding doomed
-rows (reading only the key and the time or link column) and rewrites just
-those; keys that ascend with time keep old rows in few buckets, so a purge
-of old rows costs those buckets rather than the whole table.
 """
 
 from __future__ import annotations
@@ -23,38 +17,18 @@ from pyspark.sql import DataFrame
 
 from coldvault.operators import retention
 from coldvault.operators.selection import children_of
-from coldvault.policy import Catalog, TablePolicy
-from coldvault.sources.store import TableStore, bucket_labels
-
-
-def _width(policy: TablePolicy) -> int | None:
-    return policy.bucket_width if policy.bucket_width and len(policy.key) == 1 else None
-
+from coldvault.policy import Catalog
+from coldvault.sources.store import TableStore
 
-def _counted_rewrite(
-    source: TableStore, target: TableStore, name: str, policy: TablePolicy, purge, doomed
-) -> tuple[int, int]:
-    """Write the purged table to ``target``; returns ``(rows_before, rows_after)``.
 
-    ``purge`` maps rows to the surviving rows, ``doomed`` to the deleted ones.
-    """
-    m = source.manifest(name)
-    if m is not None and target.current_path(name) == source.current_path(name):
-        key, width = m["key"], m["width"]
-        before = sum(e["rows"] for e in m["buckets"].values())
-        touched = bucket_labels(doomed(source.read(name)), key, width)
-        if not touched:
-            return before, before
-        after, _ = target.write_buckets(name, purge(source.read_buckets(name, touched)), key, width, touched)
-        return before, after
+def _counted_rewrite(source: TableStore, target: TableStore, name: str, purge, doomed) -> dict:
+    """Write the rows of ``name`` that ``purge`` keeps to ``target``.  A table
+    without ``doomed`` rows is left as it is."""
     rows = source.read(name)
-    before = rows.count()  # from the files' footers
-    width = _width(policy)
-    if width is None:
+    before = after = rows.count()  # from the files' footers
+    if not doomed(rows).isEmpty():
         after = target.write(name, purge(rows))
-    else:
-        after, _ = target.write_buckets(name, purge(rows), policy.key[0], width, None)
-    return before, after
+    return dict(table_name=name, rows_before=before, rows_deleted=before - after, rows_after=after)
 
 
 def purge_store(
@@ -89,23 +63,19 @@ def purge_store(
 
     def purge_child(child: str) -> dict:
         policy = catalog.policy(child)
-        table = names.get(child, child)
-        before, after = _counted_rewrite(
-            source, target, table, policy,
+        return _counted_rewrite(
+            source, target, names.get(child, child),
             lambda df: retention.purge_children(df, doomed[policy.parent], policy),
             lambda df: children_of(df, doomed[policy.parent], policy),
         )
-        return dict(table_name=table, rows_before=before, rows_deleted=before - after, rows_after=after)
 
     def purge_root(root: str) -> dict:
         policy = catalog.policy(root)
-        table = names.get(root, root)
-        before, after = _counted_rewrite(
-            source, target, table, policy,
+        return _counted_rewrite(
+            source, target, names.get(root, root),
             lambda df: retention.purge_roots(df, policy.time_col, cutoff, store_side),
             lambda df: df.where(retention.doomed_roots(df, policy.time_col, cutoff, store_side)),
         )
-        return dict(table_name=table, rows_before=before, rows_deleted=before - after, rows_after=after)
 
     # Children and the roots nobody depends on go together; parents go last.
     first = [(purge_child, c) for c in children] + [(purge_root, r) for r in roots if r not in parents]

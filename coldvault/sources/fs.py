@@ -46,12 +46,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"could not commit {path}")
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """Read a small control file written by ``write_text``."""
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller wrote in this run."""
     fs, hpath = _fs_and_path(spark, path)
-    jvm = spark.sparkContext._jvm
-    stream = fs.open(hpath)
-    try:
-        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-    finally:
-        stream.close()
+    fs.delete(hpath, True)

@@ -2,23 +2,16 @@
 
 A store has an optional read-only *base* folder, laid out one table per
 ``<name>.parquet`` (or ``<name>/``) entry, and an optional writable *root*.
-Parquet files cannot be updated in place, so every write lands as a new
-version folder ``<root>/<name>/v000001, v000002, ...``; the newest version
-whose ``_SUCCESS`` marker exists is the table's current state.  A job that
-dies mid-write therefore leaves the previous version current, and a plan
-never overwrites a path it is still reading.
-
-A keyed table may also be laid out in *id buckets* (``floor(key / width)``).
-A bucketed version holds a ``_manifest.json`` naming one folder per bucket;
-writing a new version rewrites only the buckets an upsert touches and names
-the previous version's folders for the rest, so an archive run costs the
-buckets it touches rather than the whole archive.  Keys that ascend with
-time keep a time window inside few buckets.
+Parquet files cannot be updated in place, so a rewrite lands as a new version
+folder ``<root>/<name>/v000001, v000002, ...``; the newest version whose
+``_SUCCESS`` marker exists is the table's current state.  A job that dies
+mid-write therefore leaves the previous version current, and a plan never
+overwrites a path it is still reading.  Rows that are only added are appended
+to the current version's folder and leave its files as they are.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterable
 
 from py4j.protocol import Py4JJavaError
@@ -29,22 +22,6 @@ from pyspark.sql import types as T
 from coldvault.sources import fs
 
 
-MANIFEST = "_manifest.json"
-BUCKET = "__bucket"
-
-
-def bucket_of(key: str, width: int):
-    """The id bucket of a row: ``floor(key / width)``."""
-    return F.floor(F.col(key) / F.lit(width)).cast("bigint")
-
-
-def bucket_labels(df: DataFrame, key: str, width: int) -> list[str]:
-    """Distinct bucket labels of ``df`` ("null" for a NULL key); bounded by
-    the key range over ``width``."""
-    rows = df.select(bucket_of(key, width).alias("b")).distinct().collect()
-    return sorted("null" if r["b"] is None else str(int(r["b"])) for r in rows)
-
-
 def observed(obs: Observation) -> dict:
     """The metrics of a finished job's observation.
 
@@ -60,16 +37,12 @@ def observed(obs: Observation) -> dict:
         raise RuntimeError("the observed plan reported no metrics") from exc
 
 
-def observed_rows(obs: Observation, name: str = "rows") -> int:
-    return int(observed(obs).get(name, 0))
-
-
 def write_counted(df: DataFrame, path: str, mode: str = "errorifexists") -> int:
     """Write ``df`` as Parquet and return the number of rows written, counted
     by the write job itself rather than by a second pass."""
     obs = Observation()
     df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode).parquet(path)
-    return observed_rows(obs)
+    return int(observed(obs).get("rows", 0))
 
 
 class TableStore:
@@ -87,6 +60,7 @@ class TableStore:
         self.label = label
         self._names = list(names) if names is not None else None
         self._schemas: dict[str, T.StructType] = {}
+        self._written: dict[str, list[str]] = {}
 
     # -- discovery ---------------------------------------------------------
     def _base_path(self, name: str) -> str | None:
@@ -131,37 +105,14 @@ class TableStore:
         return self.current_path(name) is not None
 
     # -- reading -----------------------------------------------------------
-    def manifest(self, name: str) -> dict | None:
-        """The bucket manifest of the current version, if it is bucketed."""
-        path = self.current_path(name)
-        if path is None or not fs.exists(self.spark, f"{path}/{MANIFEST}"):
-            return None
-        return json.loads(fs.read_text(self.spark, f"{path}/{MANIFEST}"))
-
-    def _read_manifest(self, m: dict, buckets: Iterable[str] | None = None) -> DataFrame:
-        schema = T.StructType.fromJson(m["schema"])
-        wanted = m["buckets"] if buckets is None else {b: m["buckets"][b] for b in buckets if b in m["buckets"]}
-        if not wanted:
-            return self.spark.createDataFrame([], schema)
-        paths = [entry["path"] for entry in wanted.values()]
-        return self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*paths)
-
     def read(self, name: str) -> DataFrame:
         path = self.current_path(name)
         if path is None:
             raise KeyError(f"{self.label} has no table {name!r}")
-        m = self.manifest(name)
-        df = self._read_manifest(m) if m else self.spark.read.parquet(path)
+        df = self.spark.read.parquet(path)
         self._schemas.setdefault(name, df.schema)
         return df
 
-    def read_buckets(self, name: str, buckets: Iterable[str]) -> DataFrame:
-        """Only the listed buckets of a bucketed table."""
-        m = self.manifest(name)
-        if m is None:
-            raise ValueError(f"{name} is not bucketed")
-        return self._read_manifest(m, buckets)
-
     def read_or_empty(self, name: str, schema: T.StructType) -> DataFrame:
         """The table, or an empty table of ``schema`` when the store lacks it
         (an archive table that no run has written yet)."""
@@ -177,64 +128,54 @@ class TableStore:
     # -- writing -----------------------------------------------------------
     def write(self, name: str, df: DataFrame) -> int:
         """Commit ``df`` as the next version of ``name``; returns rows written."""
-        if not self.root:
-            raise PermissionError(f"{self.label} is read-only")
+        self._check_writable()
         versions = self._versions(name)
         taken = set(fs.list_dirs(self.spark, f"{self.root}/{name}"))
         n = int(versions[-1][1:]) + 1 if versions else 1
         while f"v{n:06d}" in taken:
             n += 1
-        rows = write_counted(df, f"{self.root}/{name}/v{n:06d}")
-        if self._names is not None and name not in self._names:
-            self._names.append(name)
-        self._schemas.pop(name, None)
+        path = f"{self.root}/{name}/v{n:06d}"
+        rows = write_counted(df, path)
+        self._written.setdefault(name, []).append(path)
+        self._note(name)
         return rows
 
-    def _next_version(self, name: str) -> str:
-        versions = self._versions(name)
-        taken = set(fs.list_dirs(self.spark, f"{self.root}/{name}"))
-        n = int(versions[-1][1:]) + 1 if versions else 1
-        while f"v{n:06d}" in taken:
-            n += 1
-        return f"{self.root}/{name}/v{n:06d}"
-
-    def write_buckets(
-        self, name: str, df: DataFrame, key: str, width: int, touched: Iterable[str] | None
-    ) -> tuple[int, int]:
-        """Commit a bucketed version of ``name``.
+    def append(self, name: str, df: DataFrame) -> int:
+        """Add ``df``'s rows to ``name``; returns the rows added.
 
-        ``df`` holds the new content of the ``touched`` buckets (``None``: of
-        every bucket).  Buckets not touched keep the previous version's
-        folders.  Returns ``(rows of the new version, rows written)``, from
-        per-bucket counts kept in the manifests.
+        The files of a version under this store's root stay untouched.  A
+        table that so far lies in the read-only base is written once in full.
         """
+        self._check_writable()
+        path = self.current_path(name)
+        if path is None:
+            return self.write(name, df)
+        if path.startswith(f"{self.root}/"):
+            rows = write_counted(df, path, mode="append")
+            self._note(name)
+            return rows
+        stored = self.read(name)
+        return self.write(name, stored.unionByName(df)) - stored.count()
+
+    def discard_superseded(self, keep: int = 1) -> int:
+        """Remove the versions that this object wrote and later replaced, all
+        but the newest ``keep`` of each table; returns how many.  Frames that
+        still read a removed version can no longer be evaluated."""
+        removed = 0
+        for paths in self._written.values():
+            while len(paths) > keep:
+                fs.remove_folder(self.spark, paths.pop(0))
+                removed += 1
+        return removed
+
+    def _check_writable(self) -> None:
         if not self.root:
             raise PermissionError(f"{self.label} is read-only")
-        previous = self.manifest(name) if touched is not None else None
-        if touched is not None and previous is None and self.has(name):
-            raise ValueError(f"{name} is not bucketed yet; rewrite every bucket first")
-        version = self._next_version(name)
-        data = f"{version}/data"
-        df.withColumn(BUCKET, bucket_of(key, width)).write.partitionBy(BUCKET).parquet(data)
-        has_buckets = any(d.startswith(f"{BUCKET}=") for d in fs.list_dirs(self.spark, data))
-        counts = self.spark.read.parquet(data).groupBy(BUCKET).count().collect() if has_buckets else []
-        written = {}
-        for row in counts:
-            label = "null" if row[BUCKET] is None else str(int(row[BUCKET]))
-            folder = "__HIVE_DEFAULT_PARTITION__" if row[BUCKET] is None else str(int(row[BUCKET]))
-            written[label] = {"path": f"{data}/{BUCKET}={folder}", "rows": int(row["count"])}
-        buckets = {}
-        if previous is not None:
-            gone = set(touched)
-            buckets = {b: e for b, e in previous["buckets"].items() if b not in gone}
-        buckets.update(written)
-        manifest = {"key": key, "width": width, "schema": df.schema.jsonValue(), "buckets": buckets}
-        fs.write_text(self.spark, f"{version}/{MANIFEST}", json.dumps(manifest))
-        fs.write_text(self.spark, f"{version}/_SUCCESS", "")
+
+    def _note(self, name: str) -> None:
         if self._names is not None and name not in self._names:
             self._names.append(name)
         self._schemas.pop(name, None)
-        return sum(e["rows"] for e in buckets.values()), sum(e["rows"] for e in written.values())
 
     def fork(self, root: str, label: str | None = None) -> "TableStore":
         """A store that reads this store's current tables and writes to ``root``.
@@ -242,8 +183,7 @@ class TableStore:
         The current version of every table becomes the new store's base, so
         the original store is never written.
         """
-        out = _ForkedStore(self, root, label or self.label)
-        return out
+        return _ForkedStore(self, root, label or self.label)
 
 
 class _ForkedStore(TableStore):

@@ -2,19 +2,21 @@
 
 Events may arrive in any batching and order, and the ``error2``-after-
 ``error1`` rule depends on events of other batches, so the sink keeps a
-small mergeable state instead of the events themselves:
+small mergeable state instead of the events themselves.  Its table holds three
+parts:
 
-* ``ledger_groups``: one row per run, table and attempt with the first
-  ``error1`` event id, the latest event that is not an ``error2``, and the
-  least and greatest ``logged_at``.  Merging two of these is a min / max /
-  max_by, so a replayed batch changes nothing.
-* ``ledger_error2``: the ``error2`` events themselves (distinct by event id),
-  which are the only events whose eligibility can change later.
+* ``group``: one row per run, table and attempt with the first ``error1`` event
+  id, the latest event that is not an ``error2``, and the least and greatest
+  ``logged_at``.  Merging two of these is a min / max / max_by, so a replayed
+  batch changes nothing.
+* ``error2``: the ``error2`` events themselves (distinct by event id), which are
+  the only events whose eligibility can change later.
+* ``state``: the current state, the same rows as ``operators.ledger.current_state``
+  gives over every event so far.
 
-After each batch the current state (``ledger_state``, the same rows as
-``operators.ledger.current_state`` over every event so far) is rebuilt from
-that state, whose size is the number of groups plus ``error2`` events, not
-the number of events.
+All parts are committed in one write per micro-batch, so a stop at any point
+leaves the state of a whole batch.  The table's size is the number of groups plus
+``error2`` events, not the number of events.
 """
 
 from __future__ import annotations
@@ -27,6 +29,8 @@ from coldvault.operators.ledger import ATTEMPT, EVENT, RUN, STATE_FIELDS, TABLE
 from coldvault.sources.store import TableStore
 
 GROUP = [RUN, TABLE, ATTEMPT]
+PART = "part"
+STATE_TABLE = "ledger_state"
 
 
 class LedgerStateSink:
@@ -35,54 +39,64 @@ class LedgerStateSink:
         self.event_schema = event_schema
         self.fields = [EVENT] + [f for f in STATE_FIELDS if f in event_schema.fieldNames()]
 
-    def _packed(self) -> F.Column:
-        return F.struct(*[F.col(f) for f in self.fields])
-
-    def _summarize(self, events: DataFrame) -> DataFrame:
-        not_e2 = ~F.coalesce(F.col("status") == "error2", F.lit(False))
-        return events.groupBy(*GROUP).agg(
-            F.min(F.when(F.col("status") == "error1", F.col(EVENT))).alias("first_e1"),
-            F.max_by(self._packed(), F.when(not_e2, F.col(EVENT))).alias("best"),
+    def _parts_of(self, events: DataFrame) -> DataFrame:
+        packed = F.struct(*[F.col(f) for f in self.fields])
+        is_error2 = F.coalesce(F.col("status") == "error2", F.lit(False))
+        groups = events.groupBy(*GROUP).agg(
+            F.min(F.when(F.col("status") == "error1", F.col(EVENT))).alias("first_error1"),
+            F.max_by(packed, F.when(~is_error2, F.col(EVENT))).alias("event"),
             F.min("logged_at").alias("first_logged_at"),
             F.max("logged_at").alias("last_logged_at"),
         )
+        error2 = events.where(is_error2).select(*GROUP, packed.alias("event"))
+        return groups.select(F.lit("group").alias(PART), "*").unionByName(
+            error2.select(F.lit("error2").alias(PART), "*"), allowMissingColumns=True)
 
     @staticmethod
-    def _merge_groups(groups: DataFrame) -> DataFrame:
-        return groups.groupBy(*GROUP).agg(
-            F.min("first_e1").alias("first_e1"),
-            F.max_by("best", F.col("best.event_id")).alias("best"),
+    def _merged(parts: DataFrame) -> DataFrame:
+        """One row per group and per ``error2`` event."""
+        event = F.when(F.col(PART) == "error2", F.col("event.event_id"))
+        return parts.groupBy(PART, *GROUP, event.alias("__error2")).agg(
+            F.min("first_error1").alias("first_error1"),
+            F.max_by("event", F.col("event.event_id")).alias("event"),
             F.min("first_logged_at").alias("first_logged_at"),
             F.max("last_logged_at").alias("last_logged_at"),
-        )
+        ).drop("__error2")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        summary = self._summarize(batch)
-        error2 = batch.where(F.col("status") == "error2").select(*GROUP, *[f for f in self.fields if f not in GROUP])
-        if self.store.has("ledger_groups"):
-            summary = summary.unionByName(self.store.read("ledger_groups"))
-            error2 = error2.unionByName(self.store.read("ledger_error2"))
-        self.store.write("ledger_groups", self._merge_groups(summary))
-        self.store.write("ledger_error2", error2.dropDuplicates([EVENT]))
-        self.store.write("ledger_state", self.current_state())
+        parts = self._parts_of(batch)
+        if self.store.has(STATE_TABLE):
+            parts = parts.unionByName(self.store.read(STATE_TABLE).where(F.col(PART) != "state"))
+        merged = self._merged(parts)
+        self.store.write(STATE_TABLE, merged.unionByName(self._state(merged), allowMissingColumns=True))
+        self.store.discard_superseded()
 
-    def current_state(self) -> DataFrame:
-        groups = self.store.read("ledger_groups")
-        error2 = self.store.read("ledger_error2")
-        gates = groups.select(*GROUP, "first_e1")
+    @staticmethod
+    def _state(parts: DataFrame) -> DataFrame:
+        groups = parts.where(F.col(PART) == "group")
         eligible = (
-            error2.join(gates, GROUP)
-            .where(F.col("first_e1").isNull() | (F.col(EVENT) < F.col("first_e1")))
-            .select(RUN, TABLE, self._packed().alias("e"))
+            parts.where(F.col(PART) == "error2").select(*GROUP, "event")
+            .join(groups.select(*GROUP, "first_error1"), GROUP)
+            .where(F.col("first_error1").isNull() | (F.col("event.event_id") < F.col("first_error1")))
+            .select(RUN, TABLE, "event")
         )
-        best = groups.where(F.col("best").isNotNull()).select(RUN, TABLE, F.col("best").alias("e"))
-        latest = best.unionByName(eligible).groupBy(RUN, TABLE).agg(F.max_by("e", F.col("e.event_id")).alias("e"))
+        candidates = groups.where(F.col("event").isNotNull()).select(RUN, TABLE, "event").unionByName(eligible)
+        latest = candidates.groupBy(RUN, TABLE).agg(F.max_by("event", F.col("event.event_id")).alias("event"))
         spans = groups.groupBy(RUN, TABLE).agg(
-            F.max(ATTEMPT).alias("attempts"),
+            F.max(ATTEMPT).alias(ATTEMPT),
             F.min("first_logged_at").alias("first_logged_at"),
             F.max("last_logged_at").alias("last_logged_at"),
         )
-        return spans.join(latest, [RUN, TABLE], "left").select(
-            RUN, TABLE, "attempts", *[F.col(f"e.{f}").alias(f) for f in self.fields if f != EVENT],
+        return spans.join(latest, [RUN, TABLE], "left").select(F.lit("state").alias(PART), "*")
+
+    def current_state(self) -> DataFrame:
+        """One row per run and table, as the events written so far leave it."""
+        if not self.store.has(STATE_TABLE):
+            none = self.store.spark.createDataFrame([], self.event_schema)
+            rows = self._state(self._merged(self._parts_of(none)))
+        else:
+            rows = self.store.read(STATE_TABLE).where(F.col(PART) == "state")
+        return rows.select(
+            RUN, TABLE, F.col(ATTEMPT).alias("attempts"), *[F.col(f"event.{f}").alias(f) for f in self.fields if f != EVENT],
             "first_logged_at", "last_logged_at",
         )

@@ -1,22 +1,16 @@
 """An upsert sink for Structured Streaming over plain Parquet.
 
-Parquet has no in-place update, and rewriting a whole archive table for every
-micro-batch would cost the table's size per batch.  ``UpsertSink`` is a
-merge-on-read sink instead:
+``UpsertSink.write_batch`` is a ``foreachBatch`` function.  It selects from the
+micro-batch, reduces it to one row per key and writes the archive table's next
+version with those rows in place of the ones with their keys.  ``foreachBatch``
+is at-least-once; a replayed batch upserts the same rows and changes nothing.
 
-* ``write_batch`` (the ``foreachBatch`` function) reduces the micro-batch to
-  one row per key and writes it as its own delta folder
-  ``<table>__deltas/batch_id=<n>``.  A replayed batch (``foreachBatch`` is
-  at-least-once) overwrites the same folder with the same rows, so replays
-  change nothing.  Cost per batch: the batch's size.
-* ``compact`` folds every delta written since the last compaction into the
-  table's next version: per key the winning row is the newest delta's, or,
-  with a version column, the row with the greatest version (a delta wins a
-  tie with the stored row, so an update that is not older replaces it).
-  Deltas are pruned by the ``batch_id`` partition, so a compaction reads only
-  the deltas it has not folded yet.  With ``bucket_width`` the table is laid
-  out in id buckets and a compaction rewrites only the buckets the new
-  deltas touch.
+With a version column a row replaces the stored one only when its version is not
+older, so versions may arrive in any order.
+
+Every micro-batch writes the table anew: let ``maxFilesPerTrigger`` make batches
+as large as the executors' memory allows.  Versions that the sink wrote and
+replaced are removed as it goes.
 """
 
 from __future__ import annotations
@@ -28,10 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from coldvault.operators import merge
-from coldvault.sources import fs
-from coldvault.sources.store import TableStore, bucket_labels
-
-BATCH = "batch_id"
+from coldvault.sources.store import TableStore
 
 
 class UpsertSink:
@@ -43,77 +34,33 @@ class UpsertSink:
         schema: T.StructType,
         version_col: str | None = None,
         select: Callable[[DataFrame], DataFrame] | None = None,
-        bucket_width: int | None = None,
     ):
         if not store.root:
             raise PermissionError("the sink needs a writable store")
         self.store, self.table, self.key = store, table, list(key)
         self.schema, self.version_col = schema, version_col
         self.select = select or (lambda df: df)
-        self.bucket_width = bucket_width if bucket_width and len(self.key) == 1 else None
-        self.deltas = f"{store.root}/{table}__deltas"
-        self.markers = f"{self.deltas}/_compactions"
 
-    # -- streaming side -----------------------------------------------------
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         rows = merge.align_columns(self.select(batch), self.schema)
-        one = merge.reduce_to_keys(rows, self.key, self.version_col).drop(merge.COPIES, merge.CLASH)
-        one.write.mode("overwrite").parquet(f"{self.deltas}/{BATCH}={batch_id}")
-
-    # -- compaction ----------------------------------------------------------
-    def _folded(self) -> int:
-        """The last batch folded into the table: each compaction leaves a
-        marker named after it, so no marker is ever rewritten."""
-        names = [n for n in fs.list_names(self.store.spark, self.markers) if n.startswith("folded-")]
-        return max((int(n.split("-", 1)[1]) for n in names), default=-1)
-
-    def _committed_batches(self) -> list[int]:
-        out = []
-        for name in fs.list_dirs(self.store.spark, self.deltas):
-            if name.startswith(f"{BATCH}=") and fs.exists(self.store.spark, f"{self.deltas}/{name}/_SUCCESS"):
-                out.append(int(name.split("=", 1)[1]))
-        return sorted(out)
-
-    def compact(self) -> int:
-        """Fold new deltas into the table; returns the table's row count."""
-        spark = self.store.spark
-        folded = self._folded()
-        batches = [b for b in self._committed_batches() if b > folded]
-        if not batches:
-            if not self.store.has(self.table):
-                return self._write(self.spark_empty(), None)
-            return self.store.read(self.table).count()
-        paths = [f"{self.deltas}/{BATCH}={b}" for b in batches]
-        deltas = spark.read.option("basePath", self.deltas).parquet(*paths)
-        fields = [F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in self.schema]
-        incoming = deltas.select(*fields, F.col(BATCH).cast("int").alias(BATCH))
-        touched = None
-        if self.bucket_width and self.store.manifest(self.table) is not None:
-            touched = bucket_labels(incoming, self.key[0], self.bucket_width)
-            base = self.store.read_buckets(self.table, touched)
-        else:
-            base = self.store.read_or_empty(self.table, self.schema)
-        stored = merge.align_columns(base, self.schema).withColumn(BATCH, F.lit(-1))
-        candidates = stored.unionByName(incoming)
+        incoming = merge.reduce_to_keys(rows, self.key, self.version_col).drop(merge.CLASH)
+        dest = self.read()
+        whole = merge.not_null(self.key)
+        keyed = incoming.where(whole).drop(merge.COPIES)
         if self.version_col:
-            order = F.struct(
-                F.col(self.version_col).isNotNull(), F.col(self.version_col), F.col(BATCH)
-            )
-        else:
-            order = F.struct(F.col(BATCH))
-        packed = F.struct(*[F.col(f"`{c}`") for c in self.schema.fieldNames()])
-        keyed = candidates.where(merge.not_null(self.key))
-        merged = keyed.groupBy(*self.key).agg(F.max_by(packed, order).alias("__row")).select("__row.*")
-        loose = candidates.where(~merge.not_null(self.key)).drop(BATCH)
-        rows = self._write(merged.unionByName(loose), touched)
-        fs.write_text(spark, f"{self.markers}/folded-{batches[-1]:012d}", f"{rows}\n")
-        return rows
+            keyed = self._not_older(keyed, dest)
+        # Rows without a whole key are kept as often as the table or the batch has them.
+        loose = merge.append_keyless(dest.where(~whole), incoming.where(~whole))
+        self.store.write(self.table, merge.upsert_rows(dest, keyed, self.key, one_per_key=True).unionByName(loose))
+        self.store.discard_superseded()
 
-    def spark_empty(self) -> DataFrame:
-        return self.store.spark.createDataFrame([], self.schema)
+    def _not_older(self, incoming: DataFrame, dest: DataFrame) -> DataFrame:
+        """The incoming rows whose key the table lacks or holds in no later version."""
+        version = F.col(self.version_col)
+        stored = dest.groupBy(*self.key).agg(F.max(version).alias("__stored"))
+        newest = F.col("__stored").isNull() | F.coalesce(version >= F.col("__stored"), F.lit(False))
+        return incoming.join(stored, self.key, "left").where(newest).select(*[F.col(f"`{c}`") for c in incoming.columns])
 
-    def _write(self, rows: DataFrame, touched) -> int:
-        if self.bucket_width is None:
-            return self.store.write(self.table, rows)
-        total, _ = self.store.write_buckets(self.table, rows, self.key[0], self.bucket_width, touched)
-        return total
+    def read(self) -> DataFrame:
+        """The archive table as written so far, in the sink's columns."""
+        return merge.align_columns(self.store.read_or_empty(self.table, self.schema), self.schema)

@@ -6,7 +6,10 @@ from __future__ import annotations
 import pytest
 from fixtures import write_edge_store
 
-from coldvault.plans.archive import ArchiveRun
+from coldvault.plans import transfer
+from coldvault.plans.archive import ArchiveRun, final_status
+from coldvault.plans.batched import BatchedMove
+from coldvault.plans.ledger import RunLedger
 from coldvault.policy import ArchiveSpec, shop_catalog
 from coldvault.sources.store import TableStore
 from coldvault.sources.tables import UnknownTable
@@ -103,58 +106,128 @@ def test_bad_parameters_fail_before_any_write(spark, base, tmp_path):
     assert archive.names() == []
 
 
-def test_bucketed_archive_rewrites_only_touched_buckets(spark, base, tmp_path):
-    narrow = CATALOG.with_overrides(shop_orders={"bucket_width": 3}, order_items={"bucket_width": 3})
-    work = str(tmp_path / "w")
+def move(spark, base, work, **changes):
+    """One start of a move over the edge store; returns its reports by table."""
     live, archive = stores(spark, base, work)
-    first = ArchiveRun(live, archive, narrow, ArchiveSpec("2025-07-01", "2025-07-01", run_id=1), work).run()
-    assert {r.table_name: r.dest_total_rows for r in first}["shop_orders"] == 1
-    m1 = archive.manifest("archived_orders")
-    assert sorted(m1["buckets"]) == ["0"]
-    spec = ArchiveSpec("2025-07-01", "2026-07-01 00:00:00", run_id=2)
-    second = {r.table_name: r for r in ArchiveRun(live, archive, narrow, spec, work).run()}
-    assert second["shop_orders"].dest_total_rows == 5 and second["shop_orders"].status == "completed"
-    assert ids(archive, "archived_orders") == [2, 3, 4, 5, 8]
-    assert ids(archive, "archived_order_items") == [11, 12, 13, 14, 15]
-    m2 = archive.manifest("archived_orders")
-    assert sorted(m2["buckets"]) == ["0", "1", "2"]
-    third = ArchiveRun(live, archive, narrow, ArchiveSpec("2026-07-01", "2026-07-01 00:00:00", run_id=3), work).run()
-    assert {r.table_name: r.dest_total_rows for r in third}["shop_orders"] == 5
-    m3 = archive.manifest("archived_orders")
-    assert m3["buckets"]["0"] == m2["buckets"]["0"] and m3["buckets"]["2"] == m2["buckets"]["2"]
-    assert m3["buckets"]["1"] != m2["buckets"]["1"]
-
-
-def test_bucketed_move_removes_only_moved_rows(spark, base, tmp_path):
-    narrow = CATALOG.with_overrides(shop_orders={"bucket_width": 3}, order_items={"bucket_width": 3})
-    work = str(tmp_path / "w")
+    spec = ArchiveSpec(**{**SPEC, "delete_source": True, **changes})
+    return {r.table_name: r for r in ArchiveRun(live, archive, CATALOG, spec, str(work)).run()}
+
+
+def test_orders_stay_when_their_archived_items_vanished(spark, base, tmp_path):
+    work = tmp_path / "w"
     live, archive = stores(spark, base, work)
-    spec = ArchiveSpec(**SPEC, delete_source=True)
-    ArchiveRun(live, archive, narrow, spec, work).run()
-    ArchiveRun(live, archive, narrow, ArchiveSpec("2025-06-01", "2025-07-01", delete_source=True, run_id=2), work).run()
-    assert ids(live, "shop_orders") == [4, 6, 7, 8]
-    assert ids(archive, "archived_orders") == [1, 2, 3, 5]
-    assert ids(live, "order_items") == [14, 16, 17, 18, 19]
+    move(spark, base, work, delete_source=False)
+    archive.write("archived_order_items", archive.read("archived_order_items").limit(0))
+    second = move(spark, base, work)
+    assert final_status(second["order_items"], moved=True) == "error2"
+    assert second["order_items"].deleted_rows == 0
+    assert second["shop_orders"].delete_status == "held"
+    assert ids(live, "shop_orders") == [1, 2, 3, 4, 5, 6, 7, 8] and ids(live, "order_items") == list(range(10, 20))
+    # The next start copies the items again and finishes.
+    third = move(spark, base, work)
+    assert {final_status(r, moved=True) for r in third.values()} == {"completed"}
+    assert ids(live, "order_items") == [10, 14, 16, 17, 18, 19]
+    assert ids(archive, "archived_order_items") == [11, 12, 13, 15]
 
 
-def test_batched_move_in_rounds_touches_only_the_buckets_of_each_round(spark, base, tmp_path):
-    from coldvault.plans.batched import BatchedMove
+@pytest.mark.parametrize("table", ["order_items", "shop_orders"])
+def test_a_stop_after_a_live_commit_resumes_to_the_same_stores(spark, base, tmp_path, monkeypatch, table):
+    work = tmp_path / "w"
+    append = RunLedger.append
 
-    narrow = CATALOG.with_overrides(shop_orders={"bucket_width": 3})
-    work = str(tmp_path / "w")
+    def stop(self, *events):
+        if any(e["table_name"] == table and (e["phase"], e["status"]) == ("delete", "completed") for e in events):
+            raise KeyboardInterrupt
+        append(self, *events)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(RunLedger, "append", stop)
+        with pytest.raises(KeyboardInterrupt):
+            move(spark, base, work)
+    reports = move(spark, base, work)
+    got = {n: (r.target_total_rows, r.deleted_rows, final_status(r, moved=True)) for n, r in reports.items()}
+    assert got["order_items"] == (4, 4, "completed") and got["shop_orders"] == (3, 3, "completed")
+    live, archive = stores(spark, base, work)
+    assert ids(live, "shop_orders") == [1, 4, 6, 7, 8] and ids(live, "order_items") == [10, 14, 16, 17, 18, 19]
+    assert ids(archive, "archived_orders") == [2, 3, 5] and ids(archive, "archived_order_items") == [11, 12, 13, 15]
+
+
+def test_a_table_only_carried_events_call_completed_is_moved(spark, base, tmp_path):
+    work = tmp_path / "w"
+    RunLedger(spark, f"{work}/ledger").append(
+        dict(run_id=1, attempt=1, table_name="order_items", phase="copy", status="completed", target_total_rows=4))
+    reports = move(spark, base, work)
+    assert {final_status(r, moved=True) for r in reports.values()} == {"completed"}
+    live, archive = stores(spark, base, work)
+    assert ids(live, "order_items") == [10, 14, 16, 17, 18, 19]
+    assert ids(archive, "archived_order_items") == [11, 12, 13, 15]
+
+
+def test_each_start_of_a_failed_table_selects_anew(spark, base, tmp_path):
+    """Orders that reach the window after the first start stay: their items were not part of it."""
+    work = tmp_path / "w"
+    live, archive = stores(spark, base, work)
+    archive.write("archived_order_items", spark.range(1))  # a table that no item fits into
+    assert final_status(move(spark, base, work)["order_items"], moved=True) == "error1"
+    orders = live.read("shop_orders")
+    late = orders.where("id = 3").withColumn("id", orders["id"] + 100)
+    live.write("shop_orders", orders.unionByName(late))
+    archive.write("archived_order_items", live.read("order_items").limit(0))
+    reports = move(spark, base, work)
+    assert {final_status(r, moved=True) for r in reports.values()} == {"completed"}
+    assert ids(live, "shop_orders") == [1, 4, 6, 7, 8, 103]
+
+
+def test_an_archive_with_one_of_three_copies_is_not_complete(spark, tmp_path):
+    rows = spark.createDataFrame([(1, "note", "x")] * 3 + [(2, "note", None)], "order_id bigint, meta_key string, meta_value string")
+    policy = CATALOG.policy("order_metas")
+    staged = transfer.stage(spark, str(tmp_path / "staged"), rows, policy)
+    assert (staged.total, staged.loose) == (4, 2)
+    archive = TableStore(spark, root=str(tmp_path / "archive"))
+    archive.write("order_metas", rows.dropDuplicates())
+    assert transfer.count_held(archive, "order_metas", staged) == 2
+    path = archive.current_path("order_metas")
+    assert transfer.upsert(archive, "order_metas", staged) == 4
+    assert transfer.count_held(archive, "order_metas", staged) == 4
+    assert archive.current_path("order_metas") == path
+    assert transfer.upsert(archive, "order_metas", staged) == 4
+
+
+ROUNDS = [(1, 1, 2, 2, 2), (2, 3, 4, 2, 4), (3, 5, 6, 2, 6), (4, 8, 8, 1, 7)]
+
+
+def rounds(spark, base, work):
     live, archive = stores(spark, base, work)
     # Every order but 7 (NULL time) is in this window; rounds of two ids.
     spec = ArchiveSpec("2025-06-01", "2026-12-31", batch_size=2, delete_source=True)
-    mover = BatchedMove(live, archive, narrow.policy("shop_orders"), spec, work)
-    assert mover.run() == [(1, 1, 2, 2, 2), (2, 3, 4, 2, 4), (3, 5, 6, 2, 6), (4, 8, 8, 1, 7)]
+    return BatchedMove(live, archive, CATALOG.policy("shop_orders"), spec, str(work)).run()
+
+
+def test_batched_move_in_rounds_and_restart(spark, base, tmp_path):
+    work = tmp_path / "w"
+    assert rounds(spark, base, work) == ROUNDS
+    live, archive = stores(spark, base, work)
     assert ids(live, "shop_orders") == [7]
     assert ids(archive, "archived_orders") == [1, 2, 3, 4, 5, 6, 8]
-    # Bucket 0 (ids 0-2) was written by round 1 only, bucket 1 last by round 3.
-    paths = {b: e["path"] for b, e in archive.manifest("archived_orders")["buckets"].items()}
-    assert sorted(paths) == ["0", "1", "2"]
-    assert "/v000001/" in paths["0"] and "/v000003/" in paths["1"] and "/v000004/" in paths["2"]
     # A restart finds every round completed and writes nothing.
     current = live.current_path("shop_orders"), archive.current_path("archived_orders")
-    again = BatchedMove(live, archive, narrow.policy("shop_orders"), spec, work)
-    assert again.run() == [(1, 1, 2, 2, 2), (2, 3, 4, 2, 4), (3, 5, 6, 2, 6), (4, 8, 8, 1, 7)]
+    assert rounds(spark, base, work) == ROUNDS
     assert (live.current_path("shop_orders"), archive.current_path("archived_orders")) == current
+
+
+def test_a_round_whose_event_was_lost_reports_its_true_rows(spark, base, tmp_path, monkeypatch):
+    work = tmp_path / "w"
+    append = RunLedger.append
+
+    def stop(self, *events):
+        if any(e.get("round") == 3 for e in events):
+            raise KeyboardInterrupt
+        append(self, *events)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(RunLedger, "append", stop)
+        with pytest.raises(KeyboardInterrupt):
+            rounds(spark, base, work)
+    assert rounds(spark, base, work) == ROUNDS
+    live, archive = stores(spark, base, work)
+    assert ids(live, "shop_orders") == [7] and ids(archive, "archived_orders") == [1, 2, 3, 4, 5, 6, 8]

@@ -78,31 +78,21 @@ def _brute_force_live_purge(cutoff: str, orders: set[int], items: set[int]) -> t
     return orders - doomed, {iid for iid in items if links[iid] not in doomed}
 
 
-def test_purge_of_bucketed_store_rewrites_only_buckets_with_doomed_rows(spark, tmp_path):
-    narrow = CATALOG.with_overrides(shop_orders={"bucket_width": 3}, order_items={"bucket_width": 3})
+def test_repeated_purges_remove_only_doomed_rows(spark, tmp_path):
     base = write_edge_store(spark, str(tmp_path / "base"))
     live = TableStore(spark, base=base, root=str(tmp_path / "live"), names=("shop_orders", "order_items"))
     orders, items = {oid for oid, _, _ in ORDER_CASES}, {iid for iid, _ in ITEM_CASES}
 
     def purge(cutoff, n):
-        report = purge_store(live, live, narrow, cutoff, ("shop_orders",), ("order_items",), retention.LIVE, str(tmp_path / f"keys{n}"))
+        report = purge_store(live, live, CATALOG, cutoff, ("shop_orders",), ("order_items",), retention.LIVE, str(tmp_path / f"keys{n}"))
         return {r["table_name"]: (r["rows_before"], r["rows_after"]) for r in report}
 
-    first = purge(CUTOFF, 1)
-    orders, items = _brute_force_live_purge(CUTOFF, orders, items)
-    assert set(ids(live.read("shop_orders"))) == orders and set(ids(live.read("order_items"))) == items
-    assert first == {"shop_orders": (8, len(orders)), "order_items": (10, len(items))}
-    o1, i1 = live.manifest("shop_orders")["buckets"], live.manifest("order_items")["buckets"]
-    assert sorted(o1) == ["0", "1", "2"] and sorted(i1) == ["3", "4", "5", "6"]
-
-    # Only order 2 is older than this cutoff: its bucket and its items' buckets change.
-    second = purge("2025-08-01", 2)
-    orders, items = _brute_force_live_purge("2025-08-01", orders, items)
-    assert set(ids(live.read("shop_orders"))) == orders and set(ids(live.read("order_items"))) == items
-    assert second == {"shop_orders": (7, len(orders)), "order_items": (9, len(items))}
-    o2, i2 = live.manifest("shop_orders")["buckets"], live.manifest("order_items")["buckets"]
-    assert sorted(o2) == ["1", "2"] and o2["1"] == o1["1"] and o2["2"] == o1["2"]
-    assert sorted(i2) == ["4", "5", "6"] and i2["5"] == i1["5"] and i2["6"] == i1["6"] and i2["4"] != i1["4"]
+    for n, cutoff in enumerate((CUTOFF, "2025-08-01")):
+        before = len(orders), len(items)
+        orders, items = _brute_force_live_purge(cutoff, orders, items)
+        assert purge(cutoff, n) == {
+            "shop_orders": (before[0], len(orders)), "order_items": (before[1], len(items))}
+        assert set(ids(live.read("shop_orders"))) == orders and set(ids(live.read("order_items"))) == items
 
     # Nothing is older than the earliest order: no table gets a new version.
     versions = live.current_path("shop_orders"), live.current_path("order_items")

@@ -1,34 +1,49 @@
-"""Versioned and id-bucketed tables."""
+"""Versioned tables: rewrites, appends and clean-up."""
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
+import os
 
 from coldvault.sources.store import TableStore
 
 
-def test_partial_write_keeps_untouched_buckets(spark, tmp_path):
-    store = TableStore(spark, root=str(tmp_path / "s"))
-    store.write_buckets("t", spark.range(0, 30), "id", 10, None)
-    before = store.manifest("t")["buckets"]
-    # Bucket 1 is rewritten without its even ids; a NULL key gets its own bucket.
-    changed = spark.range(10, 20).where("id % 2 = 1").unionByName(spark.sql("SELECT CAST(NULL AS BIGINT) AS id"))
-    total, written = store.write_buckets("t", changed, "id", 10, ["1", "null"])
-    after = store.manifest("t")["buckets"]
-    assert (total, written) == (26, 6)
-    assert after["0"] == before["0"] and after["2"] == before["2"] and after["1"] != before["1"]
-    assert sorted(r["id"] is None for r in store.read("t").collect()).count(True) == 1
-    assert store.read("t").where("id BETWEEN 10 AND 19").count() == 5
-
+def files(path):
+    return {n: os.path.getmtime(os.path.join(path, n)) for n in os.listdir(path) if n.endswith(".parquet")}
 
-def test_observed_count_of_an_empty_input_is_zero(spark, tmp_path):
-    from pyspark.sql import Observation
-
-    from coldvault.sources.store import observed_rows
 
+def test_an_append_leaves_existing_files_untouched(spark, tmp_path):
+    store = TableStore(spark, root=str(tmp_path / "s"))
+    assert store.append("t", spark.range(0, 30)) == 30
+    path = store.current_path("t")
+    before = files(path)
+    assert store.append("t", spark.range(30, 35)) == 5
+    after = files(path)
+    assert store.current_path("t") == path and store.read("t").count() == 35
+    assert before.items() <= after.items() and len(after) > len(before)
+
+
+def test_an_append_never_touches_the_base_folder(spark, tmp_path):
+    spark.range(0, 4).write.parquet(str(tmp_path / "base" / "t.parquet"))
+    before = files(tmp_path / "base" / "t.parquet")
+    store = TableStore(spark, base=str(tmp_path / "base"), root=str(tmp_path / "s"))
+    assert store.append("t", spark.range(4, 6)) == 2
+    assert store.read("t").count() == 6 and files(tmp_path / "base" / "t.parquet") == before
+
+
+def test_only_own_replaced_versions_are_discarded(spark, tmp_path):
+    root = str(tmp_path / "s")
+    TableStore(spark, root=root).write("t", spark.range(1))
+    store = TableStore(spark, root=root)
+    for n in (2, 3, 4):
+        store.write("t", spark.range(n))
+    assert store.discard_superseded() == 2
+    assert sorted(os.listdir(f"{root}/t")) == ["v000001", "v000004"]
+    assert store.read("t").count() == 4
+
+
+def test_an_empty_write_counts_zero_rows(spark, tmp_path):
     store = TableStore(spark, root=str(tmp_path / "s"))
     spark.range(0, 20).write.parquet(str(tmp_path / "src"))
-    empty = spark.read.parquet(str(tmp_path / "src")).where("id > 100")
-    obs = Observation()
-    total, written = store.write_buckets("t", empty.observe(obs, F.count(F.lit(1)).alias("rows")), "id", 10, None)
-    assert (total, written, observed_rows(obs)) == (0, 0, 0)
+    source = spark.read.parquet(str(tmp_path / "src"))
+    assert store.write("t", source.where("id > 100").join(source, "id")) == 0
+    assert store.read("t").count() == 0

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from coldvault.operators.ledger import current_state
 from coldvault.sources.store import TableStore
 from coldvault.streaming.ledger_sink import LedgerStateSink
@@ -23,20 +25,17 @@ def test_versions_keep_the_latest_whatever_the_arrival_order(spark, tmp_path):
     sink.write_batch(spark.createDataFrame([(1, "ended", t(5)), (2, "ringing", t(1))], CALLS), 0)
     sink.write_batch(spark.createDataFrame([(1, "ringing", t(1)), (2, "ended", t(6))], CALLS), 1)
     sink.write_batch(spark.createDataFrame([(1, "ringing", t(1)), (2, "ended", t(6))], CALLS), 1)
-    sink.compact()
     assert sorted(tuple(r)[:2] for r in store.read("calls").collect()) == [(1, "ended"), (2, "ended")]
 
 
-def test_replayed_batch_and_second_compaction_change_nothing(spark, tmp_path):
+def test_replayed_batch_changes_nothing(spark, tmp_path):
     store = TableStore(spark, root=str(tmp_path / "archive"))
     store.write("t", spark.createDataFrame([(1, "old", t(1)), (9, "keep", t(1))], CALLS))
     sink = UpsertSink(store, "t", ["id"], store.schema("t"))
     batch = spark.createDataFrame([(1, "new", t(2)), (1, "new", t(2)), (3, "x", t(2))], CALLS)
     sink.write_batch(batch, 0)
-    sink.write_batch(batch, 0)
-    sink.compact()
     first = sorted(map(tuple, store.read("t").collect()))
-    sink.compact()
+    sink.write_batch(batch, 0)
     assert first == sorted(map(tuple, store.read("t").collect()))
     assert [r[:2] for r in first] == [(1, "new"), (3, "x"), (9, "keep")]
 
@@ -50,7 +49,6 @@ def test_restart_takes_up_only_new_files(spark, tmp_path):
     assert drain_file_stream(spark, landing, schema, sink.write_batch, f"{work}/ckpt", 1) == 3
     spark.createDataFrame([(i, "b", t(2)) for i in range(4, 8)], CALLS).repartition(2).write.mode("append").parquet(landing)
     assert drain_file_stream(spark, landing, schema, sink.write_batch, f"{work}/ckpt", 1) == 2
-    sink.compact()
     got = dict((r["id"], r["status"]) for r in store.read("t").collect())
     assert got == {0: "a", 1: "a", 2: "a", 3: "a", 4: "b", 5: "b", 6: "b", 7: "b"}
 
@@ -73,20 +71,34 @@ def test_streamed_ledger_state_equals_the_batch_view(spark, tmp_path):
     sink.write_batch(events.where("event_id IN (3, 5)"), 0)
     sink.write_batch(events.where("event_id IN (1, 2, 4)"), 1)
     sink.write_batch(events.where("event_id IN (1, 2, 4)"), 1)
-    got = sorted(map(tuple, sink.store.read("ledger_state").collect()))
+    got = sorted(map(tuple, sink.current_state().collect()))
     assert got == sorted(map(tuple, current_state(events).collect()))
 
 
-def test_bucketed_compaction_rewrites_only_touched_buckets(spark, tmp_path):
+def test_a_stop_between_batches_of_the_ledger_replays_cleanly(spark, tmp_path, monkeypatch):
+    schema = "event_id bigint, run_id bigint, attempt int, table_name string, status string, logged_at timestamp_ntz"
+    events = spark.createDataFrame([(i, 1, 1, "t", s, t(i)) for i, s in enumerate(("active", "error1", "error2"), 1)], schema)
+    store = TableStore(spark, root=str(tmp_path / "state"))
+    sink = LedgerStateSink(store, events.schema)
+    sink.write_batch(events.where("event_id = 3"), 0)
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        # The write reaches the disk and the process ends right after it.
+        patched.setattr(store, "discard_superseded", stop)
+        with pytest.raises(KeyboardInterrupt):
+            sink.write_batch(events.where("event_id < 3"), 1)
+    again = LedgerStateSink(TableStore(spark, root=str(tmp_path / "state")), events.schema)
+    again.write_batch(events.where("event_id < 3"), 1)
+    assert sorted(map(tuple, again.current_state().collect())) == sorted(map(tuple, current_state(events).collect()))
+
+
+def test_rows_without_a_key_are_kept_once_however_often_replayed(spark, tmp_path):
     store = TableStore(spark, root=str(tmp_path / "archive"))
-    schema = spark.createDataFrame([], CALLS).schema
-    sink = UpsertSink(store, "t", ["id"], schema, bucket_width=10)
-    sink.write_batch(spark.createDataFrame([(1, "a", t(1)), (15, "b", t(1)), (27, "c", t(1))], CALLS), 0)
-    assert sink.compact() == 3
-    first = store.manifest("t")["buckets"]
-    sink.write_batch(spark.createDataFrame([(16, "b2", t(2)), (None, "loose", t(2))], CALLS), 1)
-    assert sink.compact() == 5
-    second = store.manifest("t")["buckets"]
-    assert second["0"] == first["0"] and second["2"] == first["2"] and second["1"] != first["1"]
-    got = sorted((r["id"] if r["id"] is not None else -1, r["status"]) for r in store.read("t").collect())
-    assert got == [(-1, "loose"), (1, "a"), (15, "b"), (16, "b2"), (27, "c")]
+    sink = UpsertSink(store, "t", ["id"], spark.createDataFrame([], CALLS).schema)
+    batch = spark.createDataFrame([(1, "a", t(1)), (None, "loose", t(2))], CALLS)
+    for _ in range(3):
+        sink.write_batch(batch, 0)
+    assert sorted(r["status"] for r in sink.read().collect()) == ["a", "loose"]
