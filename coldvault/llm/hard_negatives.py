@@ -29,7 +29,8 @@ SPLIT = 20_000
 STEP = 2048
 
 _COLUMNS = ["anchor_id", "positive_id", "positive_score", "vec_id", "score"]
-_WINDOWS = "array<array<long>>"
+# Windows as positive, its score, least and greatest score, end to end.
+_WINDOWS = "array<long>"
 # The window of an anchor that looks for its positives: every score.
 _OPEN = [(0, 0, -np.inf, np.inf)]
 
@@ -84,7 +85,7 @@ def _search(anchors: pd.DataFrame, data: pd.DataFrame, k: int, same_label: bool)
     ids, labels = data["vec_id"].to_numpy(), data["label"].to_numpy()
     own, own_label = anchors["vec_id"].to_numpy(), anchors["label"].to_numpy()
     best = [
-        [(int(w[0]), int(w[1]), _Best(w[2], w[3], k)) for w in (_OPEN if windows is None else windows)]
+        [(int(w[0]), int(w[1]), _Best(w[2], w[3], k)) for w in (np.reshape(windows, (-1, 4)) if len(windows) else _OPEN)]
         for windows in anchors["windows"]
     ]
     tree, norms = _tree(a.astype(float)), np.sqrt((x.astype(float) ** 2).sum(1))
@@ -144,7 +145,7 @@ def _positives(rows: DataFrame, is_anchor: F.Column, k: int) -> DataFrame:
     sized = rows.join(sizes, "label")
     anchors = sized.where(is_anchor).withColumn("part", _one_of(F.col("parts"))).withColumn("split", _each_of(F.col("splits")))
     data = sized.withColumn("split", _one_of(F.col("splits"))).withColumn("part", _each_of(F.col("parts")))
-    return _best_of(anchors.withColumn("windows", F.lit(None).cast(_WINDOWS)), data, "label", k, same_label=True)
+    return _best_of(anchors.withColumn("windows", F.array().cast(_WINDOWS)), data, "label", k, same_label=True)
 
 
 def mine(
@@ -171,9 +172,10 @@ def mine(
     rows = rows.where(F.size("v") == (lengths[0]["n"] if lengths else 0))
 
     score = F.col("score")
-    window = F.array("vec_id", score, F.expr(f"({least} * score + 99) div 100"), F.expr(f"({most} * score) div 100"))
+    low, high = F.expr(f"({least} * score + 99) div 100"), F.expr(f"({most} * score) div 100")
     windows = _positives(rows, is_anchor, positives).where(score >= 0).groupBy(F.col("anchor_id").alias("vec_id")).agg(
-        F.collect_list(window).alias("windows"))
+        F.flatten(F.collect_list(F.array("vec_id", score, low, high))).alias("windows"),
+        F.min(low).alias("low"), F.max(high).alias("high"))
     anchors = staged(rows.where(is_anchor).join(windows, "vec_id"), "negatives-anchors")
     cells = -(-anchors.count() // BLOCK)
     if not cells:
@@ -192,8 +194,7 @@ def mine(
     # One small row per cell, at most MAX_CELLS of them.
     summary = anchors.groupBy("cell").agg(
         F.count(F.lit(1)).alias("n"), F.max("far").alias("radius"),
-        F.min(F.array_min(F.transform("windows", lambda w: w[2]))).alias("low"),
-        F.max(F.array_max(F.transform("windows", lambda w: w[3]))).alias("high"),
+        F.min("low").alias("low"), F.max("high").alias("high"),
     ).collect()
     used = np.array([r["cell"] for r in summary])
     centre, radius, low, high = pivots[used], *(np.array([r[c] for r in summary], float) for c in ("radius", "low", "high"))
