@@ -81,7 +81,7 @@ def in_tenants(tenant_col: str | None, tenants: Sequence[int] | None) -> Column
     """
     if tenant_col is None or not tenants:
         return None
-    return F.col(tenant_col).isin([int(t) for t in tenants])
+    return F.col(tenant_col).isin([int(t) for t in tenants if t is not None])
 
 
 def all_of(conditions: Iterable[Column | None]) -> Column:

@@ -63,20 +63,13 @@ class BatchedMove:
 
     def _move_round(self, number: int, ids: DataFrame) -> int:
         """Move the live rows with the keys ``ids``; returns how many left."""
-        folder = f"{self.work_dir}/rounds/{number:06d}"
-        if transfer.is_written(self.spark, f"{folder}/removed"):
-            staged = transfer.staged_before(self.spark, f"{folder}/staged", self.policy)
-        else:
-            rows = self.live.read(self.policy.name).join(ids, self.policy.key[0], "left_semi")
-            staged = transfer.stage(self.spark, f"{folder}/staged", rows, self.policy)
-            transfer.upsert(self.archive, self.policy.archive_table, staged, schema=self.live.schema(self.policy.name))
-        gone = transfer.remove(
-            self.live, self.policy.name, self.archive, self.policy.archive_table, staged, f"{folder}/removed")
-        if gone.still_there:
-            raise RuntimeError(f"round {number}: the archive lacks {gone.still_there} keys; their rows stay live")
+        rows = self.live.read(self.policy.name).join(ids, self.policy.key[0], "left_semi")
+        removed = transfer.move(
+            self.live, self.policy.name, self.archive, self.policy.archive_table, rows, self.policy,
+            f"{self.work_dir}/rounds/{number:06d}")
         for store in (self.live, self.archive):
             store.discard_superseded()
-        return gone.removed
+        return removed
 
     def run(self) -> list[tuple]:
         key = self.policy.key[0]

@@ -11,12 +11,12 @@ reads each table once.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 
 from coldvault.operators import retention
 from coldvault.operators.selection import children_of
+from coldvault.plans import transfer
 from coldvault.policy import Catalog
 from coldvault.sources.store import TableStore
 
@@ -78,11 +78,11 @@ def purge_store(
         )
 
     # Children and the roots nobody depends on go together; parents go last.
-    first = [(purge_child, c) for c in children] + [(purge_root, r) for r in roots if r not in parents]
-    last = [(purge_root, r) for r in roots if r in parents]
-    for wave in (first, last):
-        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(wave) or 1))) as pool:
-            report += list(pool.map(lambda job: job[0](job[1]), wave))
+    def purge(name: str) -> dict:
+        return purge_child(name) if name in children else purge_root(name)
+
+    for wave in ([*children, *(r for r in roots if r not in parents)], [r for r in roots if r in parents]):
+        report += transfer.concurrently(wave, purge, parallelism)
     return report
 
 

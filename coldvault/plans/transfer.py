@@ -22,8 +22,10 @@ of their columns.
 from __future__ import annotations
 
 import dataclasses
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from coldvault.operators import merge
@@ -67,6 +69,14 @@ class Removal:
     still_there: int
 
 
+def concurrently(names: Sequence[str], work: Callable[[str], object], parallelism: int = 8) -> list:
+    """``work`` for each of several independent tables, as concurrent Spark jobs."""
+    if parallelism <= 1 or len(names) <= 1:
+        return [work(n) for n in names]
+    with ThreadPoolExecutor(max_workers=min(parallelism, len(names))) as pool:
+        return list(pool.map(work, names))
+
+
 def _figures(policy: TablePolicy) -> list:
     loose = F.count(F.when(~merge.not_null(policy.key), 1)) if policy.keyed else F.count(F.lit(1))
     figures = (F.coalesce(F.sum(merge.COPIES), F.lit(0)), F.count(F.when(F.col(merge.CLASH), 1)), loose)
@@ -113,6 +123,21 @@ def upsert(store: TableStore, table: str, staged: Staged, schema=None) -> int:
     return store.read(table).count() if rows_after is None else rows_after
 
 
+def insert(store: TableStore, table: str, staged: Staged) -> int:
+    """Add the staged rows that ``table`` lacks; returns how many.
+
+    Rows whose key is already there are neither changed nor repeated, and the
+    table's existing files stay as they are.
+    """
+    added = 0
+    if staged.policy.keyed:
+        added += store.append(
+            table, merge.absent_rows(store.read(table), staged.keyed_rows.drop(merge.COPIES), staged.policy.key))
+    if staged.loose:
+        added += store.append(table, merge.append_keyless(store.read(table), staged.loose_rows, staged.match_cols))
+    return added
+
+
 def count_held(store: TableStore, table: str, staged: Staged) -> int:
     """How many staged rows, copies counted, the stored table holds: by key, or
     as often as the row itself is stored where no key identifies it."""
@@ -128,9 +153,11 @@ def count_held(store: TableStore, table: str, staged: Staged) -> int:
 
 
 def remove(
-    giver: TableStore, table: str, receiver: TableStore, received: str, staged: Staged, record: str
+    giver: TableStore, table: str, receiver: TableStore, received: str, staged: Staged, record: str,
+    only: Column | None = None,
 ) -> Removal:
-    """Remove from ``giver`` the staged rows that ``receiver`` holds.
+    """Remove from ``giver`` every row with a staged key that ``receiver`` holds.
+    With ``only``, rows that do not meet it stay even if they share such a key.
 
     ``record`` is a folder of this run.  It gets the keys that are to go and
     how often each is stored, before any of them goes.  Returns the rows that
@@ -143,21 +170,23 @@ def remove(
         key = list(staged.policy.key)
         keys = staged.keyed_rows.select(*key)
         held = archived.select(*key)
-        going = stored.select(*key).join(keys, key, "left_semi").join(held, key, "left_semi")
+        meets = F.lit(True) if only is None else F.coalesce(only, F.lit(False))
+        going = stored.where(meets).select(*key).join(keys, key, "left_semi").join(held, key, "left_semi")
         going = going.groupBy(*key).agg(F.count(F.lit(1)).alias("__stored"))
         if is_written(spark, record):
             # An earlier start's record is completed, and checked against both stores anew.
             write_counted(going.join(spark.read.parquet(record), key, "left_anti"), record, mode="append")
             going = spark.read.parquet(record)
             leaving = going.join(held, key, "left_semi")
-            present = stored.join(leaving, key, "left_semi").count()
+            present = stored.where(meets).join(leaving, key, "left_semi").count()
         else:
             present = write_counted(going, record, mode="overwrite")
             going = leaving = spark.read.parquet(record)
         if present:
-            giver.write(table, stored.join(leaving.select(*key), key, "left_anti").select(*_columns(stored)))
+            survivors = stored.where(meets).join(leaving.select(*key), key, "left_anti").select(*_columns(stored))
+            giver.write(table, survivors if only is None else survivors.unionByName(stored.where(~meets)))
             stored = giver.read(table)
-        left = stored.select(*key).join(keys, key, "left_semi").distinct().withColumn("__left", F.lit(True))
+        left = stored.where(meets).select(*key).join(keys, key, "left_semi").distinct().withColumn("__left", F.lit(True))
         verdict = keys.join(going, key, "left").join(left, key, "left").agg(
             F.coalesce(F.sum(F.when(F.col("__left").isNull(), F.col("__stored"))), F.lit(0)),
             F.count("__left"),
@@ -170,14 +199,42 @@ def remove(
         kept = merge.rows_held(staged.loose_rows, archived, staged.match_cols)
         before = staged.loose_rows.agg(F.sum(merge.COPIES)).first()[0]
         if kept == before:
-            survivors = stored.where(whole).unionByName(merge.delete_rows(stored.where(~whole), rows))
-            giver.write(table, survivors)
+            if merge.rows_held(staged.loose_rows, stored, staged.match_cols):
+                giver.write(table, stored.where(whole).unionByName(merge.delete_rows(stored.where(~whole), rows)))
             removed += int(before)
         else:
             still_there += int(before)
     return Removal(removed, still_there)
 
 
+def move(
+    giver: TableStore, table: str, receiver: TableStore, received: str, selected: DataFrame, policy: TablePolicy,
+    folder: str, replace: bool = True, only: Column | None = None,
+) -> int:
+    """All steps for one table: the ``selected`` rows of ``giver`` go to
+    ``receiver``, where they replace rows with their key or, unless ``replace``,
+    give way to them.  ``folder`` belongs to this move; a stopped move starts
+    again with the same one.  ``only`` is as for ``remove``.  Returns the rows that
+    left, copies counted."""
+    staged_at, record = f"{folder}/staged", f"{folder}/removed"
+    if has_begun(giver.spark, record):
+        staged = staged_before(giver.spark, staged_at, policy)
+    else:
+        staged = stage(giver.spark, staged_at, selected, policy)
+    if not staged.total:
+        if not receiver.has(received):
+            upsert(receiver, received, staged, schema=giver.schema(table))
+        return 0
+    if replace:
+        upsert(receiver, received, staged, schema=giver.schema(table))
+    else:
+        insert(receiver, received, staged)
+    gone = remove(giver, table, receiver, received, staged, record, only)
+    if gone.still_there:
+        raise RuntimeError(f"{table}: {gone.still_there} rows did not arrive and stay where they are")
+    return gone.removed
+
+
 def has_begun(spark: SparkSession, record: str) -> bool:
     """Whether an earlier start of the run began to remove the rows of ``record``."""
     return is_written(spark, record) and not spark.read.parquet(record).isEmpty()

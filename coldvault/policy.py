@@ -77,8 +77,8 @@ class ArchiveSpec:
 
     ``start`` and ``end`` bound a closed window on the time column (a date
     alone means midnight).  An empty ``tenants`` means every tenant and an
-    empty ``tables`` every table.  With ``delete_source`` the run moves rather
-    than copies.
+    empty ``tables`` every table; a None tenant matches no row.  With
+    ``delete_source`` the run moves rather than copies.
     """
 
     start: str
@@ -90,7 +90,7 @@ class ArchiveSpec:
     batch_size: int = 10_000
 
     def __post_init__(self):
-        object.__setattr__(self, "tenants", tuple(int(t) for t in (self.tenants or ())))
+        object.__setattr__(self, "tenants", tuple(None if t is None else int(t) for t in (self.tenants or ())))
         object.__setattr__(self, "tables", tuple(self.tables or ()))
 
     def validate(self) -> "ArchiveSpec":
