@@ -388,18 +388,20 @@ def sampled_archive_verify(spark: SparkSession, base_dir: str, fraction: float =
 PURGE_SAFETY_CHECK_SQL = f"""
 WITH doomed_orders AS (SELECT * FROM shop_orders WHERE created_at < TIMESTAMP '2025-07-01 00:00:00'),
 doomed_items AS (SELECT * FROM order_items WHERE order_id IN (SELECT id FROM doomed_orders)),
-o AS (SELECT CASE WHEN a.id IS NULL THEN 'missing' WHEN {_ORDER_EQUAL} THEN 'current' ELSE 'stale' END AS st
-      FROM doomed_orders l LEFT JOIN archived_orders a ON l.id = a.id),
-i AS (SELECT CASE WHEN a.id IS NULL THEN 'missing' WHEN {_ITEM_EQUAL} THEN 'current' ELSE 'stale' END AS st
-      FROM doomed_items l LEFT JOIN archived_order_items a ON l.id = a.id),
-c AS (
-  SELECT 'shop_orders' AS table_name, COUNT(*) AS doomed_rows,
-         COUNT(*) FILTER (WHERE st = 'current') AS archived_rows,
-         COUNT(*) FILTER (WHERE st = 'missing') AS missing_rows,
-         COUNT(*) FILTER (WHERE st = 'stale') AS stale_rows FROM o
+st AS (
+  SELECT 'shop_orders' AS table_name, CASE WHEN a.id IS NULL THEN 'missing' WHEN {_ORDER_EQUAL} THEN 'current' ELSE 'stale' END AS st
+  FROM doomed_orders l LEFT JOIN archived_orders a ON l.id = a.id
   UNION ALL
-  SELECT 'order_items', COUNT(*), COUNT(*) FILTER (WHERE st = 'current'),
-         COUNT(*) FILTER (WHERE st = 'missing'), COUNT(*) FILTER (WHERE st = 'stale') FROM i)
+  SELECT 'order_items', CASE WHEN a.id IS NULL THEN 'missing' WHEN {_ITEM_EQUAL} THEN 'current' ELSE 'stale' END
+  FROM doomed_items l LEFT JOIN archived_order_items a ON l.id = a.id
+  UNION ALL SELECT 'order_logs', 'missing' FROM order_logs WHERE order_id IN (SELECT id FROM doomed_orders)
+  UNION ALL SELECT 'order_metas', 'missing' FROM order_metas WHERE order_id IN (SELECT id FROM doomed_orders)
+  UNION ALL SELECT 'activity_log', 'missing' FROM activity_log WHERE created_at < TIMESTAMP '2025-07-01 00:00:00'
+  UNION ALL SELECT 'call_histories', 'missing' FROM call_histories WHERE created_at < TIMESTAMP '2025-07-01 00:00:00'),
+t AS (SELECT UNNEST(['shop_orders', 'call_histories', 'activity_log', 'order_items', 'order_logs', 'order_metas']) AS table_name),
+c AS (SELECT table_name, COUNT(st) AS doomed_rows, COUNT(*) FILTER (WHERE st = 'current') AS archived_rows,
+             COUNT(*) FILTER (WHERE st = 'missing') AS missing_rows, COUNT(*) FILTER (WHERE st = 'stale') AS stale_rows
+      FROM t LEFT JOIN st USING (table_name) GROUP BY table_name)
 SELECT *, missing_rows = 0 AND stale_rows = 0 AS safe FROM c
 """
 
@@ -407,19 +409,18 @@ SELECT *, missing_rows = 0 AND stale_rows = 0 AS safe FROM c
 def purge_safety_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows the live purge would delete, checked against the archive: a purge
     is safe for a table only when the archive holds every one unchanged."""
-    from coldvault.jobs.common import CUTOFF
+    from coldvault.jobs.common import CUTOFF, PURGE_CHILDREN, PURGE_ROOTS
     from coldvault.operators import retention
 
     live, archive = _stores(spark, base_dir)
-    orders, items = live.read("shop_orders"), live.read("order_items")
-    doomed_orders = orders.where(retention.doomed_roots(orders, "created_at", CUTOFF, retention.LIVE))
-    keys = retention.doomed_parent_keys(orders, CATALOG.policy("shop_orders"), CUTOFF, retention.LIVE)
-    doomed_items = selection.children_of(items, keys, CATALOG.policy("order_items"))
+    orders = CATALOG.policy("shop_orders")
+    keys = retention.doomed_parent_keys(live.read(orders.name), orders, CUTOFF, retention.LIVE)
     frames = []
-    for name, rows, arch in (("shop_orders", doomed_orders, "archived_orders"), ("order_items", doomed_items, "archived_order_items")):
-        checked = audit.reconcile(rows, archive.read(arch), ["id"])
-        frames.append((name, checked.select(
-            F.col("target_total_rows").alias("doomed_rows"), "archived_rows", "missing_rows", "stale_rows",
-            ((F.col("missing_rows") == 0) & (F.col("stale_rows") == 0)).alias("safe"),
-        )))
+    for name in PURGE_ROOTS + PURGE_CHILDREN:
+        policy, rows = CATALOG.policy(name), live.read(name)
+        if name in PURGE_CHILDREN:
+            doomed = selection.children_of(rows, keys, policy)
+        else:
+            doomed = rows.where(retention.doomed_roots(rows, policy.time_col, CUTOFF, retention.LIVE))
+        frames.append((name, audit.archived_share(doomed, archive.read_or_empty(policy.archive_table, rows.schema), policy.key)))
     return reports.union_labelled(frames)

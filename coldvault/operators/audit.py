@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from coldvault.functions.rows import changed_columns, comparable, null_safe_equal, shared_columns
+from coldvault.operators import merge
 from coldvault.operators.reports import children_per_parent
 
 CURRENT = "current"
@@ -68,6 +69,23 @@ def reconcile(selected: DataFrame, archive: DataFrame, key: Sequence[str]) -> Da
     )
 
 
+def archived_share(doomed: DataFrame, archive: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row: how many of the ``doomed`` rows the archive holds unchanged, lacks
+    or holds stale, and whether it is ``safe`` to delete them.  Rows of a table
+    without a key are held as often as the archive stores the same row."""
+    if key:
+        counts = reconcile(doomed, archive, key)
+    else:
+        pairs = merge.counted_pairs(doomed, archive).agg(
+            F.coalesce(F.sum("__wanted"), F.lit(0)).alias("target_total_rows"),
+            F.coalesce(F.sum(F.least("__wanted", "__held")), F.lit(0)).alias("archived_rows"))
+        counts = pairs.select(
+            "*", (F.col("target_total_rows") - F.col("archived_rows")).alias("missing_rows"), F.lit(0).cast("bigint").alias("stale_rows"))
+    return counts.select(
+        F.col("target_total_rows").alias("doomed_rows"), "archived_rows", "missing_rows", "stale_rows",
+        ((F.col("missing_rows") == 0) & (F.col("stale_rows") == 0)).alias("safe"))
+
+
 def pending_deletes(live: DataFrame, archive: DataFrame, key: str = "id") -> DataFrame:
     """Keys present in both stores, with ``current``: whether the archived row
     equals the live row (live copies are identical and count once)."""

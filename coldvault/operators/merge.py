@@ -145,7 +145,7 @@ def replicate(counted: DataFrame, n_col: str, chunk: int = REPLICATE_CHUNK) -> D
     return small.unionByName(large).drop(copy)
 
 
-def _counted_pairs(wanted: DataFrame, dest: DataFrame, match_cols: Sequence[str]) -> DataFrame:
+def counted_pairs(wanted: DataFrame, dest: DataFrame, match_cols: Sequence[str] = ()) -> DataFrame:
     """Every distinct row of ``wanted`` and ``dest`` (NULL equal to NULL) with
     ``__wanted`` and ``__held``, how often each side has it.
 
@@ -173,7 +173,7 @@ def multiset_minus(left: DataFrame, right: DataFrame, chunk: int = REPLICATE_CHU
     Unlike a plain ``exceptAll``, a row repeated a huge number of times is
     expanded again by many tasks (``replicate``).
     """
-    beyond = _counted_pairs(left, right, ()).withColumn("__n", F.col("__wanted") - F.col("__held"))
+    beyond = counted_pairs(left, right).withColumn("__n", F.col("__wanted") - F.col("__held"))
     return replicate(beyond.where(F.col("__n") > 0).drop("__wanted", "__held"), "__n", chunk)
 
 
@@ -185,14 +185,14 @@ def append_keyless(dest: DataFrame, incoming: DataFrame, match_cols: Sequence[st
     ``__copies`` instead of repeated rows.
     """
     aligned = _aligned_with_copies(incoming, dest.schema)
-    beyond = _counted_pairs(aligned, dest, match_cols).withColumn("__n", F.col("__wanted") - F.col("__held"))
+    beyond = counted_pairs(aligned, dest, match_cols).withColumn("__n", F.col("__wanted") - F.col("__held"))
     return with_maps(replicate(beyond.where(F.col("__n") > 0).drop("__wanted", "__held"), "__n"), dest.schema)
 
 
 def rows_held(wanted: DataFrame, dest: DataFrame, match_cols: Sequence[str] = ()) -> int:
     """How many of the ``wanted`` rows ``dest`` holds, copies counted: of three
     equal rows, one is held when ``dest`` stores the row once."""
-    pairs = _counted_pairs(_aligned_with_copies(wanted, dest.schema), dest, match_cols)
+    pairs = counted_pairs(_aligned_with_copies(wanted, dest.schema), dest, match_cols)
     return int(pairs.agg(F.coalesce(F.sum(F.least("__wanted", "__held")), F.lit(0))).first()[0])
 
 

@@ -113,7 +113,7 @@ def running_total(
     )
     inner = Window.partitionBy("__block").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
     out = (
-        with_block.join(F.broadcast(prior), "__block")
+        with_block.join(prior, "__block")
         .withColumn(out_col, (F.col("__before") + F.sum(value_col).over(inner)).cast("bigint"))
     )
     if total_col:
