@@ -7,7 +7,8 @@ pieces that fill the gap more tightly.
 
 Each task packs the documents it reads, a bounded block at a time, so texts
 never move between machines.  A block's sequences are full but for the last
-few, whatever the number of blocks.
+few.  Small input partitions are read by one task together, so that these few
+do not add up.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ END_ID = 2
 # Pieces that one task holds while it packs them.
 BLOCK = 20_000
 SCHEMA = "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long"
+# Documents that a task packs at least, where there are as many.
+TASK_DOCS = 2000
 # Ids encoded before they are cut into pieces.
 GROUP_CHARS = 1 << 20
 
@@ -158,7 +161,8 @@ def pack(
                     waiting = []
         yield from packed(waiting)
 
-    return docs.select("doc_id", "text").mapInArrow(run, SCHEMA)
+    texts = docs.select("doc_id", "text")
+    return texts.coalesce(max(1, docs.count() // TASK_DOCS)).mapInArrow(run, SCHEMA)
 
 
 def _groups(texts: list[str | None]) -> Iterator[slice]:

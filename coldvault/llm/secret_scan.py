@@ -19,6 +19,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -230,16 +231,17 @@ def scan(docs: DataFrame, forest: Forest) -> DataFrame:
     """
     small_batches(docs.sparkSession)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = [find(t, forest) for t in batch["text"]]
-            yield pd.DataFrame({
-                "doc_id": batch["doc_id"], "n_candidates": [n for n, _ in found],
-                "n_secrets": [len(f) for _, f in found], "findings": [f for _, f in found],
-            })
+    @F.arrow_udf(f"struct<n_candidates: int, n_secrets: int, findings: array<{FINDING}>>")
+    def found(texts: pa.Array) -> pa.Array:
+        rows = [find(t, forest) for t in texts.to_pylist()]
+        return pa.array(
+            [{"n_candidates": n, "n_secrets": len(f), "findings": f} for n, f in rows],
+            pa.struct({"n_candidates": pa.int32(), "n_secrets": pa.int32(), "findings": pa.list_(_FINDING)}))
 
-    return docs.select("doc_id", "text").mapInPandas(
-        run, f"doc_id long, n_candidates int, n_secrets int, findings array<{FINDING}>")
+    return docs.select("doc_id", found("text").alias("found")).select("doc_id", "found.*")
+
+
+_FINDING = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "score": pa.float64()})
 
 
 def starting_forest(spark: SparkSession) -> Forest:
@@ -255,17 +257,16 @@ def redact(docs: DataFrame, forest: Forest, mask: str = "[SECRET]") -> DataFrame
     """``docs`` with every secret in ``text`` replaced by ``mask``, and ``n_chars``, if there, counted anew."""
     small_batches(docs.sparkSession)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            texts = []
-            for text in batch["text"]:
-                for finding in reversed(find(text, forest)[1]):
-                    text = text[: finding["start"]] + mask + text[finding["end"] :]
-                texts.append(text)
-            batch["text"] = texts
-            yield batch
-
-    redacted = docs.mapInPandas(run, docs.schema)
+    @F.arrow_udf("string")
+    def masked(texts: pa.Array) -> pa.Array:
+        out = texts.to_pylist()
+        for i, text in enumerate(out):
+            for finding in reversed(find(text, forest)[1]):
+                text = text[: finding["start"]] + mask + text[finding["end"] :]
+            out[i] = text
+        return pa.array(out, pa.string())
+
+    redacted = docs.withColumn("text", masked("text"))
     if "n_chars" in docs.columns:
         redacted = redacted.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
     return redacted

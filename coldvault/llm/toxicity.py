@@ -23,6 +23,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -258,23 +259,23 @@ def score(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     """
     small_batches(docs.sparkSession)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf(_SCORE)
+    def scored(texts: pa.Array) -> pa.Array:
         matcher = lexicon.matcher()
-        for batch in batches:
-            hits, words = [], []
-            for text in batch["text"]:
-                folded = fold(text)
-                hits.append([w for _, w in matcher.hits(folded).values()])
-                words.append(folded.count(" ") + folded.count("\n") + bool(folded))
-            weight = np.array([sum(h) for h in hits], float)
-            yield pd.DataFrame({
-                "doc_id": batch["doc_id"],
-                "score": lexicon.probability(weight, np.array(words, float)),
-                "weight": weight,
-                "n_hits": [len(h) for h in hits],
-            })
-
-    return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, score double, weight double, n_hits long")
+        hits, words = [], []
+        for text in texts.to_pylist():
+            folded = fold(text)
+            hits.append([w for _, w in matcher.hits(folded).values()])
+            words.append(folded.count(" ") + folded.count("\n") + bool(folded))
+        weight = np.array([sum(h) for h in hits], float)
+        score = lexicon.probability(weight, np.array(words, float))
+        return pa.StructArray.from_arrays(
+            [pa.array(score), pa.array(weight), pa.array([len(h) for h in hits], pa.int64())], ["score", "weight", "n_hits"])
+
+    return docs.select("doc_id", scored("text").alias("scored")).select("doc_id", "scored.*")
+
+
+_SCORE = "struct<score: double, weight: double, n_hits: long>"
 
 
 FOLDS, HELD_OUT, THRESHOLD = 3, 1, 0.7
@@ -300,14 +301,17 @@ def score_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """``docs`` without the rows whose text is scored toxic."""
-    lexicon = fitted_lexicon(spark, folder)
-    small_batches(spark)
-    columns = docs.columns
+    return without_toxic(docs, fitted_lexicon(spark, folder))
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+
+def without_toxic(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """The rows of ``docs`` that ``lexicon`` scores below the threshold, with all their columns."""
+    small_batches(docs.sparkSession)
+
+    @F.arrow_udf("double")
+    def probability(texts: pa.Array) -> pa.Array:
         matcher = lexicon.matcher()
-        for batch in batches:
-            rows = np.array([matcher.weight(t) for t in batch["text"]], float).reshape(-1, 2)
-            yield batch[lexicon.probability(rows[:, 0], rows[:, 1]) < THRESHOLD]
+        rows = np.array([matcher.weight(t) for t in texts.to_pylist()], float).reshape(-1, 2)
+        return pa.array(lexicon.probability(rows[:, 0], rows[:, 1]))
 
-    return docs.mapInPandas(run, docs.schema).select(columns)
+    return docs.where(probability("text") < THRESHOLD)
