@@ -25,13 +25,13 @@ WINDOW = 5
 
 # Measured per document and compared with its group: the slack that is always
 # allowed above the usual range, so that uniform groups do not fail small
-# differences.
+# differences.  All of these are above zero in ordinary text, so that their
+# usual range says something about the group.
 SLACK = {
-    "symbol_rate": 0.1,     # symbols per word
-    "dup_line_rate": 0.3,   # repeated lines per line
-    "repeat_rate": 0.1,     # words in repeated windows per word
-    "upper_rate": 0.2,      # upper-case letters per character of a word
-    "word_length": 2.0,     # characters per word
+    "mark_rate": 0.2,      # punctuation marks and symbols per word
+    "repetition": 0.05,    # how far the number of distinct words falls behind that of all, on a log scale
+    "upper_rate": 0.05,    # upper-case letters per character of a word
+    "word_length": 1.0,    # characters per word
 }
 
 
@@ -84,28 +84,27 @@ def statistics(docs: DataFrame) -> DataFrame:
         let(words_of(F.col("text")), lambda w: F.struct(
             F.size(w).cast("long").alias("n_words"),
             F.char_length(F.array_join(w, "")).cast("long").alias("word_chars"),
+            F.size(F.array_distinct(w)).cast("long").alias("n_distinct"),
             repeated_words(w).alias("n_repeat_words"),
         )).alias("w"),
         (F.size(F.split("text", r"[#*$%&|<>]", -1)) - 1).cast("long").alias("n_symbols"),
+        (F.size(F.split("text", r"[\p{P}\p{S}]", -1)) - 1).cast("long").alias("n_marks"),
         (F.size(F.split("text", r"\p{Lu}", -1)) - 1).cast("long").alias("n_upper"),
         let(
             F.filter(F.split("text", "\n", -1), lambda line: line.rlike(r"[^\x20\x09-\x0D]")),
             lambda lines: F.struct(
-                F.size(lines).cast("long").alias("n_lines"),
                 (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
             ),
         ).alias("l"),
     )
-    return measured.select("doc_id", "lang", "source", "w.*", "n_symbols", "n_upper", "l.*")
+    return measured.select("doc_id", "lang", "source", "w.*", "n_symbols", "n_marks", "n_upper", "l.*")
 
 
 def _rates() -> dict[str, Column]:
-    words, lines = F.greatest("n_words", F.lit(1)), F.greatest("n_lines", F.lit(1))
-    chars = F.greatest("word_chars", F.lit(1))
+    words, chars = F.greatest("n_words", F.lit(1)), F.greatest("word_chars", F.lit(1))
     return {
-        "symbol_rate": F.col("n_symbols") / words,
-        "dup_line_rate": F.col("n_dup_lines") / lines,
-        "repeat_rate": F.col("n_repeat_words") / words,
+        "mark_rate": F.col("n_marks") / words,
+        "repetition": F.when(F.col("n_words") > 1, 1 - F.ln("n_distinct") / F.ln("n_words")).otherwise(0.0),
         "upper_rate": F.col("n_upper") / chars,
         "word_length": F.col("word_chars") / words,
     }
