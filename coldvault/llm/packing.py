@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldvault.llm.tables import read_table, small_batches
-from coldvault.llm.tokens import Encoder
+from coldvault.llm.tokens import shared_encoder
 
 SEQUENCE = 1024
 END_ID = 2
@@ -122,7 +122,7 @@ def pack(
     end = end_id.to_bytes(4, "little")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer)
+        encoder = shared_encoder(tokenizer)
         sequence = TaskContext.get().partitionId() << 33
         waiting: list[tuple] = []
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Sequence
+from functools import lru_cache
 
 import numpy as np
 
@@ -83,3 +84,9 @@ class Encoder:
             else self._line_break.join([opener(line[0]) + b"".join(map(other, line[1:])) for line in words])
             for text, words in zip(texts, split)
         ]
+
+
+@lru_cache(maxsize=1)
+def shared_encoder(path: str) -> Encoder:
+    """The encoder of this process: later tasks of a worker know the words of the earlier ones."""
+    return Encoder(path)
