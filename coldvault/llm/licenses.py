@@ -86,13 +86,54 @@ FORMS = (
     ("name", r"(?:{name})", 1, 0.8),
 )
 
-# Texts of a license itself, recognised by their opening words.
-OPENINGS = (
-    ("mit", r"permission is hereby granted, free of charge, to any person obtaining a copy", 3, 0.95),
+# Sentences of the licenses themselves and of the notices that they ask for.
+SENTENCES = (
+    ("0bsd", r"permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted\. the software is provided", 3, 0.95),
+    ("agpl", r"remote network interaction; use with the gnu general public license", 3, 0.95),
+    ("apache", r"unless required by applicable law or agreed to in writing, software distributed under the license", 3, 0.95),
+    ("apache", r"licensed to the apache software foundation \(asf\) under one or more contributor license agreements", 3, 0.95),
+    ("artistic", r"the intent of this document is to state the conditions under which a package may be copied", 3, 0.95),
+    ("beerware", r"you can buy me a beer in return", 3, 0.9),
+    ("boost", r"permission is hereby granted, free of charge, to any person or organization obtaining a copy", 3, 0.95),
     ("bsd", r"redistribution and use in source and binary forms, with or without modification", 3, 0.95),
-    ("isc", r"permission to use, copy, modify, and/or distribute this software for any purpose", 3, 0.95),
-    ("public-domain", r"(?:released|dedicated|placed) (?:in )?(?:in)?to the public domain", 3, 0.9),
+    ("bsd", r"neither the name of .{1,80} nor the names of its contributors may be used to endorse", 3, 0.95),
+    ("busl", r"redistribute, and make non-production use of the licensed work", 3, 0.95),
+    ("cc0", r"the person who associated a work with this deed has dedicated the work to the public domain", 3, 0.95),
+    ("cddl", r"subject to the terms of the common development and distribution license", 3, 0.95),
+    ("cecill", r"this software is governed by the cecill", 3, 0.95),
+    ("commons-clause", r"the license does not grant to you,? the right to sell the software", 3, 0.95),
+    ("elastic", r"you may not provide the software to third parties as a hosted or managed service", 3, 0.95),
+    ("epl", r"the accompanying program is provided under the terms of this eclipse public license", 3, 0.95),
+    ("epl", r"this program and the accompanying materials are made available under the terms of the eclipse public license", 3, 0.95),
+    ("gfdl", r"copy, distribute and/or modify this document under the terms of the gnu free documentation license", 3, 0.95),
+    ("gpl", r"this program is free software[:;] you can redistribute it and/or modify", 3, 0.9),
+    ("gpl", r"this program comes with absolutely no warranty", 2, 0.8),
+    ("isc", r"permission to use, copy, modify, and(?:/or)? distribute this software for any purpose", 3, 0.95),
+    ("json", r"the software shall be used for good, not evil", 3, 0.95),
+    ("lgpl", r"this library is free software[:;] you can redistribute it and/or modify", 3, 0.95),
+    ("llama", r"llama \d(?:\.\d)? community license agreement", 3, 0.95),
+    ("mit", r"permission is hereby granted, free of charge, to any person obtaining a copy", 3, 0.95),
+    ("mit", r"this permission notice shall be included in all copies or substantial portions of the software", 3, 0.95),
+    ("mpl", r"this source code form is subject to the terms of the mozilla public license", 3, 0.95),
+    ("ms-pl", r"this license governs use of the accompanying software\. if you use the software, you accept this license", 3, 0.95),
+    ("ofl", r"this font software is licensed under the sil open font license", 3, 0.95),
+    ("openrail", r"open ?rail(?:-?[a-z]+)? licen[sc]e", 2, 0.9),
+    ("openssl", r"this product includes software developed by the openssl project", 3, 0.95),
+    ("php", r"this product includes php software, freely available from", 3, 0.95),
+    ("postgresql", r"without fee, and without a written agreement is hereby granted, provided that the above copyright notice", 3, 0.95),
     ("proprietary", r"all rights reserved", 1, 0.5),
+    ("proprietary", r"unauthorized copying of this file, via any medium,? is strictly prohibited", 3, 0.95),
+    ("proprietary", r"may not (?:copy, modify, )?reverse engineer, decompile,? or disassemble", 2, 0.8),
+    ("proprietary", r"no part of this (?:publication|book|work) may be reproduced", 3, 0.9),
+    ("proprietary", r"(?:confidential and proprietary|proprietary and confidential)", 2, 0.8),
+    ("psf", r"this license agreement is between the python software foundation", 3, 0.95),
+    ("public-domain", r"(?:released|dedicated|placed) (?:in )?(?:in)?to the public domain", 3, 0.9),
+    ("sspl", r"functionality of the program or a modified version available to third parties as a service", 3, 0.95),
+    ("unlicense", r"this is free and unencumbered software released into the public domain", 4, 0.95),
+    ("upl", r"to any person obtaining a copy of this software, associated documentation and/or data", 3, 0.95),
+    ("vim", r"vim is charityware", 3, 0.95),
+    ("wtfpl", r"you just do what the fuck you want to", 3, 0.95),
+    ("zlib", r"altered source versions must be plainly marked as such", 3, 0.95),
 )
 
 _VERSION = r"(?:,? ?(?:v|version|v\.)? ?\d+(?:\.\d+)*)?"
@@ -101,9 +142,11 @@ KEYWORDS = (
     b"licen", b"spdx", b"gpl", b"gfdl", b"cddl", b"eupl", b"odbl", b"wtfpl", b"cc0", b"0bsd", b"ms-pl",
     b"cc-", b"cc ", b"cc\t", b"cc\n", b"cc\v", b"cc\f", b"cc\r",
     b"commons", b"apache-", b"apache1", b"apache2", b"bsd", b"mozilla.org", b"mariadb.com/bsl",
-    b"sil.org/ofl", b"eclipse.org", b"domain", b"reserved", b"permission", b"redistribution",
+    b"sil.org/ofl", b"eclipse.org", b"domain", b"reserved", b"permission", b"redistribut",
+    b"warranty", b"endorse", b"beer", b"evil", b"charityware", b"proprietary", b"disassemble", b"unauthorized", b"reproduced",
+    b"openssl", b"php", b"cecill", b"unencumbered", b"fuck", b"altered", b"functionality", b"hosted", b"documentation", b"agreement", b"copied",
 )
-# A rule's match lies within so many bytes of a keyword.
+# A rule's match lies within so many bytes of a keyword, or in the word around it.
 REACH = 240
 
 
@@ -117,7 +160,7 @@ class Rule:
 
 @cache
 def rules() -> tuple[Rule, ...]:
-    """All rules: every form of every family, then the openings."""
+    """All rules: every form of every family, then the sentences."""
 
     def compiled(pattern: str) -> re.Pattern:
         spaced = pattern.replace("V", _VERSION).replace(" ", r"\s{1,4}").replace(r"\s{1,4}?", r"\s{0,4}")
@@ -127,7 +170,7 @@ def rules() -> tuple[Rule, ...]:
         Rule(label, compiled(form.format(spdx=f"(?:{spdx})", name=name, address=address)), priority, confidence)
         for label, spdx, name, address in FAMILIES for _, form, priority, confidence in FORMS
     ]
-    return (*made, *(Rule(label, compiled(text), priority, confidence) for label, text, priority, confidence in OPENINGS))
+    return (*made, *(Rule(label, compiled(text), priority, confidence) for label, text, priority, confidence in SENTENCES))
 
 
 @cache
@@ -148,7 +191,12 @@ def _windows(text: bytes) -> list[tuple[int, int]]:
             at = text.find(keyword, at + len(keyword))
     merged: list[tuple[int, int]] = []
     for at in sorted(places):
-        low, high = max(0, at - REACH), min(len(text), at + REACH)
+        if merged and at + REACH <= merged[-1][1]:
+            continue
+        # Addresses can be long: a window ends between words.
+        low = max(text.rfind(space, 0, max(0, at - REACH)) for space in (b" ", b"\n", b"\t")) + 1
+        end = _SPACE.search(text, at + REACH)
+        high = end.start() if end else len(text)
         if merged and low <= merged[-1][1]:
             merged[-1] = (merged[-1][0], high)
         else:
@@ -156,6 +204,9 @@ def _windows(text: bytes) -> list[tuple[int, int]]:
     return merged
 
 
+_SPACE = re.compile(rb"\s")
+
+
 def detect(text: bytes) -> list[tuple[int, int, Rule]]:
     """Start, end and rule of the detections in a lower-cased text that no other suppresses."""
     found = [
@@ -165,9 +216,11 @@ def detect(text: bytes) -> list[tuple[int, int, Rule]]:
     # Longest first at each start, so whatever contains a detection precedes it.
     found.sort(key=lambda d: (d[0], -d[1], -d[2].priority, d[2].label))
     kept: list[tuple[int, int, Rule]] = []
+    ends: dict[int, int] = {}  # how far the kept detections of each priority reach
     for start, end, rule in found:
-        if not any(s <= start and end <= e and r.priority >= rule.priority for s, e, r in reversed(kept[-50:])):
+        if all(reach < end for priority, reach in ends.items() if priority >= rule.priority):
             kept.append((start, end, rule))
+            ends[rule.priority] = max(end, ends.get(rule.priority, 0))
     return kept
 
 

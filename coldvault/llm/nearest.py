@@ -23,9 +23,12 @@ from pyspark.sql import functions as F
 from coldvault.llm.tables import read_table, staged
 
 N_PIVOTS = 64
-QUERY_BLOCK = 256
-# Data rows compared with one query block by one task at a time.
-DATA_SPLIT = 8000
+# Queries of one block and data rows compared with it by one task: as many as fit a
+# task's memory, since every block gets its own copy of the vectors it needs.
+QUERY_BLOCK = 4096
+DATA_SPLIT = 50_000
+# Queries whose scores are held at a time.
+SCORED = 128
 
 
 def integers(vectors: DataFrame, scale: int = 256) -> DataFrame:
@@ -151,7 +154,9 @@ def _best(queries: pd.DataFrame, data: pd.DataFrame, k: int) -> pd.DataFrame:
     q, x, ids = np.stack(queries["q"]), np.stack(data["v"]), data["vec_id"].to_numpy()
     # Doubles hold these sums exactly up to 2**53 and multiply much faster.
     exact = float(np.abs(q).max()) * float(np.abs(x).max()) * q.shape[1] < 2**53
-    scores = (q.astype(float) @ x.T.astype(float)).astype(np.int64) if exact else q @ x.T
+    if exact:
+        q, x = q.astype(float), x.astype(float)
+    scores = (row for at in range(0, len(q), SCORED) for row in (q[at : at + SCORED] @ x.T).astype(np.int64))
     found = []
     for query, row in zip(queries["query_id"], scores):
         others = ids != query
