@@ -1,17 +1,21 @@
-"""Exact Jaccard join of documents on word shingles, by recursive regions around pivots.
+"""Exact Jaccard join of documents on word shingles, by regions around pivots.
 
 Most documents share nothing and are at distance 1 from any pivot document, so
-the join first has to find who is near whom.
+the join first has to find who may be near whom.
 
 1. Documents with equal shingle sets become one.
-2. Single shingles serve as the pivots of many coarse diagrams: a document
-   falls to the region of the shingles nearest to it in a random order.  Two
-   linked documents miss each other in all diagrams with a probability below
-   1e-9.  Within a region a 256-bit sketch of each set tells documents that
-   cannot be linked apart, and connected ones form candidate regions.
-3. In a candidate region some documents become pivots and all others are
-   compared with them exactly.  Documents that remain unconnected to the
-   region's main component are the pivots of the next round, until none is left.
+2. In any common order of all shingles, two linked sets share one of their
+   first quarter.  Those shingles open regions; frequent ones come last in the
+   order, so passages that many documents share open few.  Within a region the
+   parities of each set's shingles, counted over ``BITS`` slots, bound from
+   below how much two sets differ.  Pairs that this leaves open form clusters.
+3. In a cluster some documents become pivots and all others are compared with
+   them exactly.  Each document falls to the Voronoi region of its nearest
+   pivot.  Documents not yet connected to the cluster's main component are the
+   next pivots, and go only to the regions within their triangle-inequality
+   window, until none is left.
+
+Both bounds hold for every linked pair, so no link is lost.
 """
 
 from __future__ import annotations
@@ -30,55 +34,72 @@ from coldvault.llm.tables import dealt, read_table, small_batches, staged, utf8
 
 # Similarity from which documents are linked, in percent.
 SIMILARITY = 75
-N_HASHES = 256
-DIAGRAMS = 26
-# Differing sketch bits up to which two sets may be linked.  At the threshold
-# 32 of 256 differ on average; 69 or more do once in a billion pairs.
-MAX_BITS = 68
+BITS = 1024
 PIVOTS = 96
 PART = 160
-
-_rng = np.random.default_rng(77)
-_TIMES = _rng.integers(1, 2**32, N_HASHES, np.uint32) | np.uint32(1)
-_PLUS = _rng.integers(1, 2**32, N_HASHES, np.uint32)
-
-
-def _least_hashes(shingles: np.ndarray) -> np.ndarray:
-    """The least value of every hash function over a set."""
-    low = (shingles >> np.uint64(32)).astype(np.uint32)
-    least = np.full(N_HASHES, 2**32 - 1, np.uint32)
-    for at in range(0, len(low), 512):
-        values = low[at : at + 512, None] * _TIMES
-        values += _PLUS
-        np.minimum(least, values.min(0), out=least)
-    return least
-
-
-def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per document: set size, a 128-bit digest of the set, its regions and its sketch."""
-    salt = np.arange(DIAGRAMS, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    for batch in batches:
-        raw, starts = utf8(batch.column(1))
-        n = batch.num_rows
-        sizes, digests = np.zeros(n, np.int64), np.zeros((n, 2), np.uint64)
-        least = np.zeros((n, N_HASHES), np.uint32)
-        for i, shingles in enumerate(shingle_sets(raw, starts)):
-            sizes[i] = len(shingles)
-            if len(shingles):
-                digests[i] = shingles.sum(dtype=np.uint64), mix(shingles ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64)
-                least[i] = _least_hashes(shingles)
-        pairs = least[:, : 2 * DIAGRAMS].astype(np.uint64).reshape(n, DIAGRAMS, 2)
-        regions = mix(mix(pairs[:, :, 0] + salt) + pairs[:, :, 1]).view(np.int64)
-        bits = ((least * np.uint32(0x9E3779B1)) >> np.uint32(31)).astype(np.uint8)
-        sketch = np.packbits(bits, axis=1).view(np.int64)
-        lists = [pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * a.shape[1]), pa.array(a.ravel())) for a in (regions, sketch)]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(sizes), *(pa.array(digests[:, k].view(np.int64)) for k in (0, 1)), *lists],
-            ["doc_id", "n_shingles", "d1", "d2", "regions", "sketch"])
-
-
-def _connected(sketch: np.ndarray) -> np.ndarray:
-    """For each row the first row of its component, where rows within ``MAX_BITS`` of each other are connected."""
+# Documents that tell which shingles are frequent, how many of them must hold
+# one, and how many are kept.  They only set the order of shingles: any order
+# finds every link.
+ORDER_DOCS = 20_000
+FREQUENT = 8
+MAX_FREQUENT = 250_000
+
+
+def _frequent_shingles(docs: DataFrame) -> np.ndarray:
+    """At most ``MAX_FREQUENT`` shingles that many documents hold, sorted."""
+
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for shingles in shingle_sets(*utf8(batch.column(0))):
+                yield pa.RecordBatch.from_arrays([pa.array(shingles.view(np.int64))], ["shingle"])
+
+    share = min(1.0, ORDER_DOCS / max(docs.count(), 1))
+    some = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)).select("text")
+    counts = some.mapInArrow(explode, "shingle long").groupBy("shingle").count().where(F.col("count") >= FREQUENT)
+    top = counts.orderBy(F.desc("count"), "shingle").limit(MAX_FREQUENT).select("shingle").toPandas()
+    return np.sort(top["shingle"].to_numpy(np.int64).view(np.uint64))
+
+
+def _opening(shingles: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """The shingles of a set of which every linked set shares one: the first in the common order."""
+    n = len(shingles)
+    if len(frequent):
+        place = np.searchsorted(frequent, shingles)
+        place[place == len(frequent)] = 0
+        common = frequent[place] == shingles
+        shingles = np.concatenate([shingles[~common], shingles[common]])
+    return shingles[: n - -(-SIMILARITY * n // 100) + 1]
+
+
+def _signer(frequent: np.ndarray):
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Per document: set size, a 128-bit digest of the set, the regions it opens and its parities."""
+        for batch in batches:
+            raw, starts = utf8(batch.column(1))
+            n = batch.num_rows
+            sizes, digests, sketches, regions = np.zeros(n, np.int64), np.zeros((n, 2), np.uint64), [], []
+            for i, shingles in enumerate(shingle_sets(raw, starts)):
+                sizes[i] = len(shingles)
+                if len(shingles):
+                    digests[i] = shingles.sum(dtype=np.uint64), mix(shingles ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64)
+                slots = np.bincount((shingles & np.uint64(BITS - 1)).astype(np.int64), minlength=BITS)
+                sketches.append(np.packbits((slots & 1).astype(np.uint8)).tobytes())
+                regions.append(_opening(shingles, frequent) if len(shingles) else shingles)
+            ends = np.cumsum([0] + [len(r) for r in regions])
+            opened = np.concatenate(regions).view(np.int64) if regions else np.zeros(0, np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(sizes), *(pa.array(digests[:, k].view(np.int64)) for k in (0, 1)),
+                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(opened)), pa.array(sketches, pa.binary())],
+                ["doc_id", "n_shingles", "d1", "d2", "regions", "sketch"])
+
+    return sign
+
+
+def _connected(sketch: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """For each row the first row of its component, where rows that may be linked are connected.
+
+    Linked sets differ in at most a share (100 - s) / (100 + s) of their sizes' sum.
+    """
     root = np.full(len(sketch), -1)
     for seed in range(len(sketch)):
         if root[seed] >= 0:
@@ -86,7 +107,10 @@ def _connected(sketch: np.ndarray) -> np.ndarray:
         root[seed], queue = seed, [seed]
         rest = np.flatnonzero(root < 0)
         while queue and len(rest):
-            near = np.bitwise_count(sketch[rest] ^ sketch[queue.pop()]).sum(1) <= MAX_BITS
+            at = queue.pop()
+            differ = np.bitwise_count(sketch[rest] ^ sketch[at]).sum(1, dtype=np.int64)
+            near = (100 + SIMILARITY) * differ <= (100 - SIMILARITY) * (size[rest] + size[at])
+            near &= 100 * np.minimum(size[rest], size[at]) >= SIMILARITY * np.maximum(size[rest], size[at])
             root[rest[near]] = seed
             queue += rest[near].tolist()
             rest = rest[~near]
@@ -96,107 +120,131 @@ def _connected(sketch: np.ndarray) -> np.ndarray:
 def _candidate_edges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Edges that connect the documents of each region which may be linked, directly or over others."""
     for frame in whole_groups(batches, ["region"]):
-        region, ids = frame["region"].to_numpy(), frame["doc_id"].to_numpy()
-        sketch = frame[["s0", "s1", "s2", "s3"]].to_numpy().view(np.uint64)
+        region, ids, sizes = (frame[c].to_numpy() for c in ("region", "doc_id", "n_shingles"))
+        sketch = np.frombuffer(b"".join(frame["sketch"]), np.uint64).reshape(len(frame), -1)
         bounds = np.concatenate([[0], np.flatnonzero(region[1:] != region[:-1]) + 1, [len(region)]])
-        size = np.diff(bounds)
-        first = bounds[:-1][size == 2]
-        near = first[np.bitwise_count(sketch[first] ^ sketch[first + 1]).sum(1) <= MAX_BITS]
-        a, b = [ids[near]], [ids[near + 1]]
-        for low, n in zip(bounds[:-1][size > 2].tolist(), size[size > 2].tolist()):
-            root = _connected(sketch[low : low + n])
-            tied = np.flatnonzero(root != np.arange(n))
+        a, b = [], []
+        for low, high in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+            root = _connected(sketch[low:high], sizes[low:high])
+            tied = np.flatnonzero(root != np.arange(high - low))
             a.append(ids[low + root[tied]])
             b.append(ids[low + tied])
         yield pd.DataFrame({"a": np.concatenate(a), "b": np.concatenate(b)}).drop_duplicates()
 
 
-def _join_region(ids: np.ndarray, pivot: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int]]:
-    """Edges that connect the documents of a region as all links between a pivot and any document do.
-
-    Every edge starts at the smallest id of its component, so that components
-    of the whole graph are found in few rounds.
-    """
-    parent = list(range(len(ids)))
-
-    def root(i: int) -> int:
-        while parent[i] != i:
-            parent[i] = parent[parent[i]]
-            i = parent[i]
-        return i
-
-    pivots = np.flatnonzero(pivot)
-    if not len(pivots):
-        return []
-    size = np.array([len(s) for s in sets])
+def _overlaps(pivots: list[np.ndarray], sets: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each set shares with each pivot."""
     # For every shingle the pivots that hold it: one look-up gives a document's
     # overlap with all of them.
-    held = np.concatenate([sets[p] for p in pivots])
-    owner = np.repeat(np.arange(len(pivots)), size[pivots])
+    held = np.concatenate(pivots)
+    owner = np.repeat(np.arange(len(pivots)), [len(p) for p in pivots])
     order = np.argsort(held, kind="stable")
     owner = owner[order]
     known, first = np.unique(held[order], return_index=True)
     count = np.diff(np.append(first, len(held)))
+    common = np.zeros((len(sets), len(pivots)), np.int64)
     for i, shingles in enumerate(sets):
         place = np.searchsorted(known, shingles)
         place[place == len(known)] = 0
         place = place[known[place] == shingles]
         n = count[place]
         entries = np.repeat(first[place] - np.cumsum(n) + n, n) + np.arange(n.sum())
-        common = np.bincount(owner[entries], minlength=len(pivots))
-        for p in pivots[100 * common >= SIMILARITY * (size[i] + size[pivots] - common)].tolist():
-            parent[root(i)] = root(p)
+        common[i] = np.bincount(owner[entries], minlength=len(pivots))
+    return common
+
+
+def _stars(ids: np.ndarray, linked: np.ndarray, pivots: np.ndarray) -> list[tuple[int, int]]:
+    """Edges that connect documents as their links with pivots do, each from the smallest id of its component."""
+    parent = list(range(len(ids)))
+
+    def root(i: int) -> int:
+        while parent[i] != i:
+            parent[i] = parent[parent[i]]
+            i = parent[i]
+        return i
+
+    for i, p in zip(*(x.tolist() for x in np.nonzero(linked))):
+        parent[root(i)] = root(int(pivots[p]))
     heads: dict[int, int] = {}
     for i, end in enumerate(ids.tolist()):
         heads[root(i)] = min(heads.get(root(i), end), end)
     return [(heads[root(i)], end) for i, end in enumerate(ids.tolist()) if heads[root(i)] != end]
 
 
-def _exact_edges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for frame in whole_groups(batches, ["cluster", "part"]):
-        edges = []
-        for _, group in frame.groupby(["cluster", "part"], sort=False):
-            group = group.drop_duplicates("doc_id")
-            edges += _join_region(group["doc_id"].to_numpy(), group["pivot"].to_numpy(bool), sets_of(group["text"].tolist()))
-        yield pd.DataFrame(edges, columns=["a", "b"], dtype="int64")
+def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Links of documents with the pivots sent to their part, and each document's place among the pivots.
+
+    Rows with ``cells`` are places: document ``a`` falls to the region of pivot
+    ``b``, and documents linked with it lie in the regions ``cells``.  If x is
+    nearest to pivot p and at most e from y, then y is at most 2 e farther from
+    p than from its own nearest pivot.
+    """
+    window = 2 * (1 - SIMILARITY / 100) + 1e-9
+    for frame in whole_groups(batches, ["cluster", "cell", "part"]):
+        rows: list[tuple] = []
+        for (cluster, _, _), group in frame.groupby(["cluster", "cell", "part"], sort=False):
+            # A pivot may also be among the part's own documents.
+            group = group.sort_values("pivot", ascending=False, kind="stable").drop_duplicates("doc_id")
+            pivots = np.flatnonzero(group["pivot"].to_numpy(bool))
+            if not len(pivots):
+                continue
+            ids, sets = group["doc_id"].to_numpy(), sets_of(group["text"].tolist())
+            size = np.array([len(s) for s in sets])
+            common = _overlaps([sets[p] for p in pivots], sets)
+            union = size[:, None] + size[pivots] - common
+            rows += [(cluster, a, b, None) for a, b in _stars(ids, 100 * common >= SIMILARITY * union, pivots)]
+            if group["place"].iloc[0]:
+                distance = 1 - common / union
+                nearest = distance.argmin(1)
+                reach = distance <= distance.min(1)[:, None] + window
+                rows += [(cluster, i, ids[pivots[k]], ids[pivots[r]].tolist()) for i, k, r in zip(ids, nearest, reach)]
+        yield pd.DataFrame(rows, columns=["cluster", "a", "b", "cells"])
 
 
 def _links(docs: DataFrame, members: DataFrame) -> DataFrame:
-    """``node`` and ``component`` of every linked document; ``members`` has ``doc_id`` and ``cluster``, its region."""
+    """``node`` and ``component`` of every linked document; ``members`` has ``doc_id`` and its ``cluster``."""
     by_hash = Window.partitionBy("cluster").orderBy(F.xxhash64("doc_id"), "doc_id")
     # Merged at every size: the ids grow with the corpus and could not stay a broadcast.
     texts = staged(docs.select("doc_id", "text").join(members.hint("merge"), "doc_id"), "near-texts")
     sizes = members.groupBy("cluster").agg(F.count(F.lit(1)).alias("n"))
-    pivots = staged(members.withColumn("r", F.row_number().over(by_hash)).where(F.col("r") <= PIVOTS).select("doc_id", "cluster"), "near-pivots")
-    tried, found, width = pivots, None, PIVOTS
+    pivots = staged(members.withColumn("r", F.row_number().over(by_hash)).where(F.col("r") <= PIVOTS).select(
+        "doc_id", "cluster", F.array("cluster").alias("cells")), "near-pivots")
+    # The first round has one region per cluster.
+    homes = members.withColumn("cell", F.col("cluster"))
+    large = sizes.where(F.col("n") > PIVOTS).select("cluster", F.lit(True).alias("large"))
+    places, found, tried, width = None, None, pivots.select("doc_id", "cluster"), PIVOTS
     while True:
-        # Parts of a region each get a share of its documents and all pivots.
-        parts = sizes.select("cluster", F.ceil(F.col("n") / PART).cast("int").alias("parts"))
-        now = pivots.withColumn("pivot", F.lit(True))
-        rows = texts.join(now, ["doc_id", "cluster"], "left").join(parts, "cluster").select(
-            "cluster", "doc_id", "text", F.coalesce("pivot", F.lit(False)).alias("pivot"),
-            F.explode(F.when(F.col("pivot"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(
-                F.array(F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")))).alias("part"))
-        edges = staged(dealt(rows, "cluster", "part").sortWithinPartitions("cluster", "part").mapInPandas(
-            _exact_edges, "a long, b long"), "near-links")
+        # Parts of a region each get a share of its documents and the pivots whose window it lies in.
+        parts = homes.groupBy("cluster", "cell").agg(F.ceil(F.count(F.lit(1)) / PART).cast("int").alias("parts"))
+        own = homes.join(parts, ["cluster", "cell"]).select(
+            "doc_id", "cluster", "cell", F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int").alias("part"), F.lit(False).alias("pivot"))
+        sent = pivots.select("doc_id", "cluster", F.explode("cells").alias("cell")).join(parts, ["cluster", "cell"]).select(
+            "doc_id", "cluster", "cell", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.lit(True).alias("pivot"))
+        rows = own.union(sent).join(texts, ["doc_id", "cluster"])
+        if places is None:
+            rows = rows.join(large, "cluster", "left").withColumn("place", F.coalesce("large", F.lit(False))).drop("large")
+        else:
+            rows = rows.withColumn("place", F.lit(False))
+        compared = staged(dealt(rows, "cluster", "cell", "part").sortWithinPartitions("cluster", "cell", "part").mapInPandas(
+            _compare, "cluster long, a long, b long, cells array<long>"), "near-links")
+        edges = compared.where("cells is null").select("a", "b")
         found = edges if found is None else found.union(edges)
-        # Only regions with documents that were no pivots yet can hide links.
-        open_members = members.join(sizes.where(F.col("n") > width), "cluster").drop("n").join(tried, ["doc_id", "cluster"], "left_anti")
+        if places is None:
+            places = compared.where("cells is not null").select(F.col("a").alias("doc_id"), "cluster", F.col("b").alias("cell"), "cells")
+            places = places.dropDuplicates(["doc_id", "cluster"])
         tied = components(found)
-        if open_members.isEmpty():
-            return tied
-        placed = open_members.join(tied, open_members["doc_id"] == tied["node"], "left").select(
-            "doc_id", "cluster", F.coalesce("component", "doc_id").alias("component"))
+        # Only documents that were no pivots yet can hide links.
+        placed = places.join(tried, ["doc_id", "cluster"], "left_anti").join(tied, F.col("doc_id") == F.col("node"), "left").select(
+            "doc_id", "cluster", "cells", F.coalesce("component", "doc_id").alias("component"))
         counts = placed.groupBy("cluster", "component").agg(F.count(F.lit(1)).alias("c"))
         main = counts.groupBy("cluster").agg(F.max(F.struct("c", "component"))["component"].alias("main"))
         width *= 4
         apart = placed.join(main, "cluster").where("component <> main").withColumn("r", F.row_number().over(by_hash))
-        pivots = staged(apart.where(F.col("r") <= width).select("doc_id", "cluster"), "near-pivots")
+        pivots = staged(apart.where(F.col("r") <= width).select("doc_id", "cluster", "cells"), "near-pivots")
         if pivots.isEmpty():
             return tied
-        tried = tried.union(pivots)
-        still = pivots.select("cluster").distinct()
-        texts, sizes, members = texts.join(still, "cluster"), sizes.join(still, "cluster"), members.join(still, "cluster")
+        tried = tried.union(pivots.select("doc_id", "cluster"))
+        homes = places.select("doc_id", "cluster", "cell").join(pivots.select("cluster").distinct(), "cluster", "left_semi")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -208,16 +256,22 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     and empty texts have no shingles and are linked with nothing.
     """
     small_batches(docs.sparkSession)
-    signed = staged(docs.select("doc_id", "text").mapInArrow(
-        _sign, "doc_id long, n_shingles long, d1 long, d2 long, regions array<long>, sketch array<long>"), "near-signatures")
+    docs = docs.select("doc_id", "text")
+    signed = staged(docs.mapInArrow(
+        _signer(_frequent_shingles(docs)),
+        "doc_id long, n_shingles long, d1 long, d2 long, regions array<long>, sketch binary"), "near-signatures")
     unique = staged(signed.where("n_shingles > 0 and doc_id is not null").groupBy("d1", "d2").agg(
-        F.min("doc_id").alias("first_id"), F.first("regions").alias("regions"), F.first("sketch").alias("sketch")), "near-unique")
-    placed = unique.select(
-        F.explode("regions").alias("region"), F.col("first_id").alias("doc_id"), *[F.col("sketch")[k].alias(f"s{k}") for k in range(4)])
+        F.min(F.struct("doc_id", "n_shingles", "regions", "sketch")).alias("u")).select("d1", "d2", "u.*"), "near-unique")
+    # Regions of the same documents are one; those of a single document hold no pair.
+    same = Window.partitionBy("shingle")
+    regions = unique.select(F.explode("regions").alias("shingle"), "doc_id").select(
+        "doc_id", F.count(F.lit(1)).over(same).alias("n"), F.bit_xor(F.xxhash64("doc_id")).over(same).alias("region"),
+    ).where("n > 1").select("region", "doc_id").distinct()
+    placed = regions.join(unique.select("doc_id", "n_shingles", "sketch").hint("merge"), "doc_id")
     candidates = dealt(placed, "region").sortWithinPartitions("region", "doc_id").mapInPandas(_candidate_edges, "a long, b long")
     clusters = staged(components(candidates).select(F.col("node").alias("doc_id"), F.col("component").alias("cluster")), "near-clusters")
     tied = _links(docs, clusters)
-    known = unique.select("d1", "d2", "first_id").join(tied, F.col("first_id") == F.col("node"), "left").select(
+    known = unique.select("d1", "d2", F.col("doc_id").alias("first_id")).join(tied, F.col("first_id") == F.col("node"), "left").select(
         "d1", "d2", F.coalesce("component", "first_id").alias("component_id"))
     empty = signed.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
     return signed.where("n_shingles > 0").join(known, ["d1", "d2"], "left").select(
