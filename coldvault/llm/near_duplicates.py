@@ -10,8 +10,8 @@ the join first has to find who may be near whom.
    parities of each set's shingles, counted over ``BITS`` slots, bound from
    below how much two sets differ.  Pairs that this leaves open form clusters.
 3. In a cluster some documents become pivots and all others are compared with
-   them exactly.  Each document falls to the Voronoi region of its nearest
-   pivot.  Documents not yet connected to the cluster's main component are the
+   them exactly.  Some pivots are centres, one for every ``PART`` documents, and
+   each document falls to the Voronoi region of its nearest centre.  Documents not yet connected to the cluster's main component are the
    next pivots, and go only to the regions within their triangle-inequality
    window, until none is left.
 
@@ -34,14 +34,17 @@ from coldvault.llm.tables import dealt, read_table, small_batches, staged, utf8
 
 # Similarity from which documents are linked, in percent.
 SIMILARITY = 75
-BITS = 1024
+# Slots whose parities are kept.  Longer sets double them up to MAX_LEVEL times,
+# as many more shingles than slots would tell nothing.
+BITS = 512
+MAX_LEVEL = 5
 PIVOTS = 96
 PART = 160
 # Documents that tell which shingles are frequent, how many of them must hold
 # one, and how many are kept.  They only set the order of shingles: any order
 # finds every link.
-ORDER_DOCS = 20_000
-FREQUENT = 8
+ORDER_DOCS = 10_000
+FREQUENT = 5
 MAX_FREQUENT = 250_000
 
 
@@ -71,6 +74,10 @@ def _opening(shingles: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     return shingles[: n - -(-SIMILARITY * n // 100) + 1]
 
 
+def _level(size: np.ndarray) -> np.ndarray:
+    return np.clip(np.ceil(np.log2(np.maximum(size, 1) / BITS)), 0, MAX_LEVEL).astype(int)
+
+
 def _signer(frequent: np.ndarray):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Per document: set size, a 128-bit digest of the set, the regions it opens and its parities."""
@@ -82,7 +89,8 @@ def _signer(frequent: np.ndarray):
                 sizes[i] = len(shingles)
                 if len(shingles):
                     digests[i] = shingles.sum(dtype=np.uint64), mix(shingles ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64)
-                slots = np.bincount((shingles & np.uint64(BITS - 1)).astype(np.int64), minlength=BITS)
+                bits = BITS << int(_level(sizes[i]))
+                slots = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
                 sketches.append(np.packbits((slots & 1).astype(np.uint8)).tobytes())
                 regions.append(_opening(shingles, frequent) if len(shingles) else shingles)
             ends = np.cumsum([0] + [len(r) for r in regions])
@@ -117,18 +125,32 @@ def _connected(sketch: np.ndarray, size: np.ndarray) -> np.ndarray:
     return root
 
 
+def _folded(sketches: list[bytes], level: int) -> np.ndarray:
+    """Sketches of this level or longer ones, as if counted over the slots of this level."""
+    rows = []
+    for sketch in sketches:
+        row = np.frombuffer(sketch, np.uint64)
+        while len(row) > BITS << level >> 6:
+            row = row[: len(row) // 2] ^ row[len(row) // 2 :]
+        rows.append(row)
+    return np.stack(rows)
+
+
 def _candidate_edges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Edges that connect the documents of each region which may be linked, directly or over others."""
     for frame in whole_groups(batches, ["region"]):
-        region, ids, sizes = (frame[c].to_numpy() for c in ("region", "doc_id", "n_shingles"))
-        sketch = np.frombuffer(b"".join(frame["sketch"]), np.uint64).reshape(len(frame), -1)
+        region, ids, size, sketch = (frame[c].to_numpy() for c in ("region", "doc_id", "n_shingles", "sketch"))
+        # A set is compared at its own level and at that of the smallest set it can be linked with.
+        own, lower = _level(size), _level(np.ceil(size * (SIMILARITY / 100)))
         bounds = np.concatenate([[0], np.flatnonzero(region[1:] != region[:-1]) + 1, [len(region)]])
         a, b = [], []
         for low, high in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
-            root = _connected(sketch[low:high], sizes[low:high])
-            tied = np.flatnonzero(root != np.arange(high - low))
-            a.append(ids[low + root[tied]])
-            b.append(ids[low + tied])
+            for level in set(lower[low:high].tolist()):
+                rows = low + np.flatnonzero((own[low:high] == level) | (lower[low:high] == level))
+                root = _connected(_folded(sketch[rows], level), size[rows])
+                tied = np.flatnonzero(root != np.arange(len(rows)))
+                a.append(ids[rows[root[tied]]])
+                b.append(ids[rows[tied]])
         yield pd.DataFrame({"a": np.concatenate(a), "b": np.concatenate(b)}).drop_duplicates()
 
 
@@ -172,12 +194,12 @@ def _stars(ids: np.ndarray, linked: np.ndarray, pivots: np.ndarray) -> list[tupl
 
 
 def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Links of documents with the pivots sent to their part, and each document's place among the pivots.
+    """Links of documents with the pivots sent to their part, and each document's place among the centres.
 
-    Rows with ``cells`` are places: document ``a`` falls to the region of pivot
+    Rows with ``cells`` are places: document ``a`` falls to the region of centre
     ``b``, and documents linked with it lie in the regions ``cells``.  If x is
-    nearest to pivot p and at most e from y, then y is at most 2 e farther from
-    p than from its own nearest pivot.
+    nearest to centre c and at most e from y, then y is at most 2 e farther from
+    c than from its own nearest centre.
     """
     window = 2 * (1 - SIMILARITY / 100) + 1e-9
     for frame in whole_groups(batches, ["cluster", "cell", "part"]):
@@ -193,11 +215,11 @@ def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             common = _overlaps([sets[p] for p in pivots], sets)
             union = size[:, None] + size[pivots] - common
             rows += [(cluster, a, b, None) for a, b in _stars(ids, 100 * common >= SIMILARITY * union, pivots)]
-            if group["place"].iloc[0]:
-                distance = 1 - common / union
-                nearest = distance.argmin(1)
+            centres = np.argsort(ids[pivots])[: group["centres"].iloc[0]]
+            if len(centres):
+                names, distance = ids[pivots[centres]], 1 - (common / union)[:, centres]
                 reach = distance <= distance.min(1)[:, None] + window
-                rows += [(cluster, i, ids[pivots[k]], ids[pivots[r]].tolist()) for i, k, r in zip(ids, nearest, reach)]
+                rows += [(cluster, i, names[k], names[r].tolist()) for i, k, r in zip(ids, distance.argmin(1), reach)]
         yield pd.DataFrame(rows, columns=["cluster", "a", "b", "cells"])
 
 
@@ -211,8 +233,9 @@ def _links(docs: DataFrame, members: DataFrame) -> DataFrame:
         "doc_id", "cluster", F.array("cluster").alias("cells")), "near-pivots")
     # The first round has one region per cluster.
     homes = members.withColumn("cell", F.col("cluster"))
-    large = sizes.where(F.col("n") > PIVOTS).select("cluster", F.lit(True).alias("large"))
-    places, found, tried, width = None, None, pivots.select("doc_id", "cluster"), PIVOTS
+    wanted = F.when(F.col("n") > PIVOTS, F.least(F.ceil(F.col("n") / PART), F.lit(PIVOTS))).otherwise(0)
+    centres = sizes.select("cluster", wanted.cast("int").alias("centres"))
+    places, found, tied, tried, width = None, None, None, pivots.select("doc_id", "cluster"), PIVOTS
     while True:
         # Parts of a region each get a share of its documents and the pivots whose window it lies in.
         parts = homes.groupBy("cluster", "cell").agg(F.ceil(F.count(F.lit(1)) / PART).cast("int").alias("parts"))
@@ -221,10 +244,7 @@ def _links(docs: DataFrame, members: DataFrame) -> DataFrame:
         sent = pivots.select("doc_id", "cluster", F.explode("cells").alias("cell")).join(parts, ["cluster", "cell"]).select(
             "doc_id", "cluster", "cell", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.lit(True).alias("pivot"))
         rows = own.union(sent).join(texts, ["doc_id", "cluster"])
-        if places is None:
-            rows = rows.join(large, "cluster", "left").withColumn("place", F.coalesce("large", F.lit(False))).drop("large")
-        else:
-            rows = rows.withColumn("place", F.lit(False))
+        rows = rows.join(centres, "cluster") if places is None else rows.withColumn("centres", F.lit(0))
         compared = staged(dealt(rows, "cluster", "cell", "part").sortWithinPartitions("cluster", "cell", "part").mapInPandas(
             _compare, "cluster long, a long, b long, cells array<long>"), "near-links")
         edges = compared.where("cells is null").select("a", "b")
@@ -232,7 +252,8 @@ def _links(docs: DataFrame, members: DataFrame) -> DataFrame:
         if places is None:
             places = compared.where("cells is not null").select(F.col("a").alias("doc_id"), "cluster", F.col("b").alias("cell"), "cells")
             places = places.dropDuplicates(["doc_id", "cluster"])
-        tied = components(found)
+        if tied is None or not edges.isEmpty():
+            tied = components(found)
         # Only documents that were no pivots yet can hide links.
         placed = places.join(tried, ["doc_id", "cluster"], "left_anti").join(tied, F.col("doc_id") == F.col("node"), "left").select(
             "doc_id", "cluster", "cells", F.coalesce("component", "doc_id").alias("component"))
