@@ -50,7 +50,7 @@ def test_long_chains_need_pivots_of_several_rounds(spark):
 def test_links_at_the_threshold_are_kept_and_below_it_are_not(spark):
     rng = random.Random(6)
     texts = []
-    for n in range(24, 64):
+    for n in (*range(24, 64), 600, 680, 1200, 1300, 2500):
         base = words(rng, n)
         # n - 4 shingles of which some are lost at the end, on one side only.
         for kept in range(int(0.75 * (n - 4)) - 1, int(0.75 * (n - 4)) + 3):
