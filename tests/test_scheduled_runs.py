@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 from fixtures import write_edge_store
 
 from coldvault.operators.audit import schema_comparison
+from coldvault.plans.queue import NotUniform, QueueRun
 from coldvault.plans.scheduled import drain_queue, run_next_schedule
 from coldvault.policy import shop_catalog
 from coldvault.sources.store import TableStore
@@ -91,6 +93,38 @@ def test_the_queue_is_worked_off_in_order_on_shared_stores(world):
     assert statuses(control) == {1: "completed", 2: "failed", 3: "completed", 4: "completed", 5: "completed", 6: "completed", 7: None}
 
 
+def random_queue(rng: random.Random, n: int) -> list[tuple]:
+    tables = [None, None, ["orders"], ["order_items"], ["orders", "order_items", "order_metas"], ["shops", "order_metas"]]
+    shops = [None, [2444], [2023, None], [1789, 9999]]
+    starts = ["2025-06-30", "2025-07-01", "2025-09-01", "2026-01-11"]
+    return [schedule(i, rng.randrange(1, 28), moves=rng.randrange(2), shops=rng.choice(shops), tables=rng.choice(tables),
+                     start=rng.choice(starts)) for i in range(1, n + 1)]
+
+
+def test_a_long_queue_writes_each_table_once_and_equals_runs_one_by_one(spark, tmp_path, monkeypatch):
+    base = write_edge_store(spark, str(tmp_path / "base"))
+    # Made-up calls: versions of one call that differ in time and shop.
+    spark.createDataFrame(
+        [(1, 2444, "a", dt.datetime(2025, 8, 1), 1), (1, 2023, "b", dt.datetime(2026, 2, 1), 2), (2, 2023, "c", dt.datetime(2026, 2, 1), 1),
+         (3, None, "d", dt.datetime(2025, 8, 1), 1), (None, 2444, "e", dt.datetime(2025, 8, 1), 1)],
+        "id bigint, shop_id bigint, v string, created_at timestamp_ntz, updated_at int").write.parquet(f"{base}/call_histories.parquet")
+    queue = random_queue(random.Random(1), 7)
+    found = []
+    for way in ("at once", "one by one"):
+        live = TableStore(spark, base=base, root=str(tmp_path / way / "live"), names=(*LIVE, "call_histories"), label="live")
+        archive, control = (TableStore(spark, root=str(tmp_path / way / n), label=n) for n in ("archive", "control"))
+        control.write("archive_schedules", spark.createDataFrame(queue, SCHEMA))
+        if way == "one by one":
+            monkeypatch.setattr(QueueRun, "stage", lambda self: (_ for _ in ()).throw(NotUniform("made up for the test")))
+        rows = drain_queue(spark, live, archive, control, CATALOG, KNOWN, NOW, str(tmp_path / way / "w"))
+        if way == "at once":
+            assert all(len(archive._versions(n)) == 1 for n in archive.names())
+        stored = {(s.label, n): sorted(map(repr, s.read(n).collect())) for s in (live, archive) for n in s.names()}
+        found.append((sorted(rows), statuses(control), stored))
+    for at_once, one_by_one in zip(*found):
+        assert at_once == one_by_one
+
+
 def test_table_sets(world):
     live, *_ = world
     assert sorted(load_tables(live, CATALOG)) == sorted(LIVE)
