@@ -215,6 +215,15 @@ def test_batched_move_in_rounds_and_restart(spark, base, tmp_path):
     assert (live.current_path("shop_orders"), archive.current_path("archived_orders")) == current
 
 
+def test_rounds_leave_the_rows_of_other_rounds_unwritten(spark, base, tmp_path):
+    work = tmp_path / "w"
+    assert rounds(spark, base, work) == ROUNDS
+    live, archive = stores(spark, base, work)
+    # One version of each table, however many rounds there are.
+    assert len(live._versions("shop_orders")) == len(archive._versions("archived_orders")) == 1
+    assert archive.read("archived_orders").columns == stores(spark, base, tmp_path / "x")[0].read("shop_orders").columns
+
+
 def test_a_round_whose_event_was_lost_reports_its_true_rows(spark, base, tmp_path, monkeypatch):
     work = tmp_path / "w"
     append = RunLedger.append
