@@ -94,6 +94,25 @@ def test_reduce_to_keys_counts_copies_and_flags_clashes(spark):
     assert got == {1: (2, False), 2: (2, True)}
 
 
+@pytest.mark.parametrize("version", [None, "updated_at"])
+def test_frequent_keys_change_no_reduced_row(spark, version):
+    rows = [(i, f"v{i}", None, i) for i in range(900)] + [(7, "v7", None, 7)] * 300 + [(None, "n", None, 1)] * 2
+    df = spark.createDataFrame(rows + [(8, "other", ["x"], 9)], SCHEMA)
+    frequent = merge.frequent_keys(df, ["id"])
+    assert 7 in {r["id"] for r in df.where(frequent).collect()}
+    assert df.where(~frequent & F.col("id").isNotNull()).count() > 0
+    got = merge.reduce_to_keys(df, ["id"], version, frequent)
+    assert Counter(map(str, got.collect())) == Counter(map(str, merge.reduce_to_keys(df, ["id"], version).collect()))
+
+
+def test_whole_rows_are_not_sorted_before_they_are_shuffled_by_key(spark):
+    df = spark.range(1000).selectExpr("id", "cast(id as string) v").where("id is not null")
+    got = merge.reduce_to_keys(df, ["id"], frequent=F.lit(False))
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    above, below = plan.split("Exchange hashpartitioning(id", 1)[0], plan.split("Exchange hashpartitioning(id", 1)[1]
+    assert "SortAggregate" in above and "Sort" not in below.split("Exchange", 1)[0]
+
+
 def test_latest_version_wins(spark):
     df = spark.createDataFrame([(1, "ringing", None, 1), (1, "ended", None, 5), (2, "x", None, None)], SCHEMA)
     got = {r["id"]: r["v"] for r in merge.reduce_to_keys(df, ["id"], "updated_at").collect()}
