@@ -140,6 +140,12 @@ def principal_axes(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         last, error = error, float(np.abs(step).max())
         if error < 1e-18 or (error < 1e-15 and error >= last / 4):
             break
+    # Rounding turns the axes of nearly equal eigenvalues by more than a small step; this makes them orthonormal again.
+    for _ in range(ROUNDS):
+        loose = one - _product(x.T, x)
+        x = x + _product(x, loose / 2)
+        if np.abs(loose).max() < 1e-15:
+            break
     order = np.argsort(-values, kind="stable")
     return (values[order] * size).astype(float), x[:, order].astype(float)
 
